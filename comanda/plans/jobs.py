@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.operators import reports, star
+from comanda import schemas
+from comanda.operators import integrity, reports, star
 from comanda.operators.cleaning import clean_orders
-from comanda.sources.tables import read_table
+from comanda.plans import validation
+from comanda.plans.workspace import fresh_dir
+from comanda.sources.tables import read_operational, read_order_updates, read_table
 
 
 def _fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
@@ -111,3 +114,67 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.restaurant_dimension(read_table(spark, source_dir, "restaurants"))
+
+
+# -- integrity ------------------------------------------------------------------------
+
+def _operational(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_operational(spark, source_dir)
+
+
+def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.null_violations(_operational(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.duplicate_keys(_operational(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.orphan_rows(_operational(spark, source_dir))
+
+
+def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.domain_violations(_operational(spark, source_dir))
+
+
+def size_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.size_violations(_operational(spark, source_dir))
+
+
+def validate_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every rule in one job; store quarantine and clean copies of each table."""
+    out_dir = fresh_dir(spark, "validation")
+    result = validation.validate_and_quarantine(_operational(spark, source_dir), out_dir)
+    return result.violations
+
+
+def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A restaurants batch whose inserts omitted availability and table count."""
+    batch = read_table(spark, source_dir, "restaurants").drop("is_available", "table_quantity")
+    return integrity.apply_defaults(batch, "restaurants")
+
+
+def append_with_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number the id-less changes after the largest known order id, and append
+    them to an order history table."""
+    orders = read_table(spark, source_dir, "food_orders")
+    updates = read_order_updates(spark, source_dir)
+    existing = orders.select("id").unionByName(updates.select("id"))
+    numbered = integrity.append_with_ids(existing, updates.where(F.col("id").isNull()))
+    history = fresh_dir(spark, "order-history")
+    numbered.write.mode("append").parquet(history)
+    return spark.read.parquet(history)
+
+
+def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete unavailable restaurants with their dependants; store what remains."""
+    before = _operational(spark, source_dir)
+    keep = integrity.cascade_delete(before, F.col("is_available") == F.lit(False))
+    out_dir = fresh_dir(spark, "after-delete")
+    after = {}
+    for name in schemas.LOAD_ORDER:
+        path = f"{out_dir}/{name}"
+        keep[name].write.mode("overwrite").parquet(path)
+        after[name] = spark.read.parquet(path)
+    return integrity.delete_summary(before, after)
