@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators import integrity, reports, star
+from comanda.operators import generate, integrity, reports, star
 from comanda.operators.cleaning import clean_orders
-from comanda.plans import validation
+from comanda.plans import reload, validation
 from comanda.plans.workspace import fresh_dir
+from comanda.sources.store import ParquetStore
 from comanda.sources.tables import read_operational, read_order_updates, read_table
 
 
@@ -178,3 +179,81 @@ def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
         keep[name].write.mode("overwrite").parquet(path)
         after[name] = spark.read.parquet(path)
     return integrity.delete_summary(before, after)
+
+
+# -- generation -------------------------------------------------------------------------
+# Generated tables take their size from the given table, so the work grows with
+# the data; the given rows never affect the generated values.
+
+GENERATION_SEED = 42
+
+
+def _rows(spark: SparkSession, source_dir: str, name: str) -> int:
+    return read_table(spark, source_dir, name).count()
+
+
+def generate_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _rows(spark, source_dir, "restaurants")
+    return generate.generate_restaurants(spark, n, GENERATION_SEED)
+
+
+def generate_menus(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _rows(spark, source_dir, "menus")
+    return generate.generate_menus(spark, n, 50, GENERATION_SEED)
+
+
+def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _rows(spark, source_dir, "products")
+    return generate.generate_products(spark, n, 200, GENERATION_SEED)
+
+
+def generate_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _rows(spark, source_dir, "reservations")
+    return generate.generate_reservations(spark, n, 50, GENERATION_SEED)
+
+
+def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _rows(spark, source_dir, "food_orders")
+    restaurants = generate.generate_restaurants(spark, 50, GENERATION_SEED)
+    menus = generate.generate_menus(spark, 200, 50, GENERATION_SEED)
+    products = generate.generate_products(spark, 1000, 200, GENERATION_SEED)
+    return generate.generate_orders(spark, n, restaurants, menus, products, GENERATION_SEED)
+
+
+def assign_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_operational(spark, source_dir, ["food_orders", "menus", "products"])
+    return generate.assign_products(t["food_orders"], t["menus"], t["products"], GENERATION_SEED)
+
+
+def backfill_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random June 2025 midnights for every order, written to a new location."""
+    out = fresh_dir(spark, "backfilled-orders")
+    filled = generate.backfill_order_date(read_table(spark, source_dir, "food_orders"),
+                                          "2025-06-01", 30, GENERATION_SEED)
+    filled.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def random_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.random_rows(read_table(spark, source_dir, "products"), 1, GENERATION_SEED)
+
+
+def products_of_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_operational(spark, source_dir, ["menus", "products"])
+    return generate.products_of(t["products"], t["menus"], 1)
+
+
+def menus_of_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.menus_of(read_table(spark, source_dir, "menus"), 1)
+
+
+def reload_operational_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Empty a Parquet operational store and load generated rows, sized like the
+    given tables."""
+    sizes = {"restaurants": _rows(spark, source_dir, "restaurants"),
+             "menus": _rows(spark, source_dir, "menus"),
+             "products": _rows(spark, source_dir, "products"),
+             "reservations": _rows(spark, source_dir, "reservations"),
+             "orders": _rows(spark, source_dir, "food_orders")}
+    store = ParquetStore(spark, fresh_dir(spark, "operational-store"))
+    return reload.reload_operational_store(spark, store, sizes, GENERATION_SEED)

@@ -66,6 +66,13 @@ TYPED_ORDERS = T.StructType([
     T.StructField("order_date", T.TimestampNTZType()),
 ])
 
+TYPED_PRODUCTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("menu_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("price", MONEY),
+])
+
 OPERATIONAL = {
     "restaurants": RESTAURANTS,
     "menus": MENUS,
