@@ -9,16 +9,20 @@ them to a fresh folder under the session's checkpoint dir
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
 from comanda.operators import generate, integrity, reports, star
 from comanda.operators.cleaning import clean_orders
-from comanda.plans import reload, validation
+from comanda.plans import refresh, reload, validation, warehouse
 from comanda.plans.workspace import fresh_dir
+from comanda.sources import catalog, jdbc
+from comanda.sources.staging import read_staged_tables, stage_tables
 from comanda.sources.store import ParquetStore
-from comanda.sources.tables import read_operational, read_order_updates, read_table
+from comanda.sources.tables import as_text, read_operational, read_order_updates, read_table
 
 
 def _fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
@@ -257,3 +261,99 @@ def reload_operational_store(spark: SparkSession, source_dir: str) -> DataFrame:
              "orders": _rows(spark, source_dir, "food_orders")}
     store = ParquetStore(spark, fresh_dir(spark, "operational-store"))
     return reload.reload_operational_store(spark, store, sizes, GENERATION_SEED)
+
+
+# -- storage, warehouse builds and the refresh ----------------------------------------------
+
+def _job_db(purpose: str) -> str:
+    return f"restaurant_db_{purpose}"
+
+
+def warehouse_build_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly build at date grain from the extract (read as text, as staged)."""
+    work = fresh_dir(spark, "warehouse-date")
+    staged = {n: as_text(df) for n, df in _operational(spark, source_dir).items()}
+    return warehouse.build_warehouse(spark, staged, _job_db("date"), f"{work}/exports", "date",
+                                     db_location=f"{work}/warehouse.db")
+
+
+def warehouse_build_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build at timestamp grain; exports trend, peak hours and growth."""
+    work = fresh_dir(spark, "warehouse-timestamp")
+    staged = {n: as_text(df) for n, df in _operational(spark, source_dir).items()}
+    return warehouse.build_warehouse(spark, staged, _job_db("instant"), f"{work}/exports",
+                                     "timestamp", db_location=f"{work}/warehouse.db")
+
+
+def warehouse_build_validated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate, quarantine, then build the date-grain star from passing rows."""
+    work = fresh_dir(spark, "warehouse-validated")
+    return warehouse.build_validated_warehouse(
+        spark, _operational(spark, source_dir), _job_db("validated"), f"{work}/validation",
+        f"{work}/exports", db_location=f"{work}/warehouse.db")
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the five tables (the given extract stands in for the store),
+    stage them as CSV, create the warehouse and build it from the staged files."""
+    work = fresh_dir(spark, "nightly-refresh")
+    return refresh.refresh(spark, lambda s: _operational(s, source_dir), f"{work}/staging",
+                           _job_db("refresh"), f"{work}/exports",
+                           db_location=f"{work}/warehouse.db")
+
+
+def staged_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all five tables as CSV and read them back; returns restaurants."""
+    work = fresh_dir(spark, "staging")
+    stage_tables(_operational(spark, source_dir), work)
+    return read_staged_tables(spark, work)["restaurants"]
+
+
+def extract_orders_from_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the orders into an embedded database, then extract them in parallel
+    id ranges; the extract is stored as Parquet and returned."""
+    url = jdbc.embedded_database_url(f"orders_{uuid.uuid4().hex[:10]}")
+    jdbc.replace_table(read_table(spark, source_dir, "food_orders"), url, "food_orders")
+    out = fresh_dir(spark, "orders-extract")
+    jdbc.extract_table(spark, url, "food_orders", num_partitions=8).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def append_rows_to_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the five tables into empty database tables, parents first."""
+    url = jdbc.embedded_database_url(f"store_{uuid.uuid4().hex[:10]}")
+    tables = _operational(spark, source_dir)
+    for name in schemas.LOAD_ORDER:
+        jdbc.replace_table(tables[name].limit(0), url, name)
+    jdbc.append_tables(tables, url, schemas.LOAD_ORDER)
+    out = fresh_dir(spark, "store-counts")
+    jdbc.table_counts(spark, url, schemas.LOAD_ORDER).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def publish_star_to_bi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the date-grain star and publish it to a reporting database."""
+    staged = {n: as_text(df) for n, df in
+              read_operational(spark, source_dir, ["restaurants", "products", "food_orders"]).items()}
+    star_tables = warehouse.star_from_typed(warehouse.typed_inputs(staged, "date"))
+    url = jdbc.embedded_database_url(f"bi_{uuid.uuid4().hex[:10]}")
+    rows = []
+    for name in schemas.STAR_TABLES:
+        for column, sql_type in jdbc.publish_table(star_tables[name], url, name):
+            rows.append((name, column, sql_type))
+    return spark.createDataFrame(rows, "table_name string, column_name string, sql_type string")
+
+
+def create_warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create restaurant_db and its four empty star tables if absent; list their
+    columns."""
+    work = fresh_dir(spark, "warehouse-schema")
+    catalog.ensure_database(spark, "restaurant_db", f"{work}/restaurant_db.db")
+    catalog.ensure_star_tables(spark, "restaurant_db")
+    return catalog.star_columns(spark, "restaurant_db")
+
+
+def seed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Empty a Parquet operational store and load the starter rows."""
+    store = ParquetStore(spark, fresh_dir(spark, "seeded-store"))
+    return reload.load_seed_rows(spark, store)

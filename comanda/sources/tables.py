@@ -33,15 +33,12 @@ def as_text(df: DataFrame) -> DataFrame:
     """Every column as text, the way a staged dump is read.
 
     Booleans become ``t``/``f`` as the relational store's CSV export writes them;
-    timestamps are written ``yyyy-MM-dd HH:mm:ss[.ffffff]``.
+    timestamps read ``yyyy-MM-dd HH:mm:ss`` with a fraction only when non-zero.
     """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        t = f.dataType.typeName()
-        if t == "boolean":
+        if f.dataType.typeName() == "boolean":
             c = F.when(c, F.lit("t")).when(~c, F.lit("f"))
-        elif t in ("timestamp_ntz", "timestamp"):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         cols.append(c.cast("string").alias(f.name))
     return df.select(cols)
