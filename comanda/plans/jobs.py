@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators import generate, integrity, reports, star
+from comanda.operators import generate, integrity, reports, star, versions
 from comanda.operators.cleaning import clean_orders
-from comanda.plans import refresh, reload, validation, warehouse
+from comanda.plans import incremental, refresh, reload, validation, warehouse
 from comanda.plans.workspace import fresh_dir
 from comanda.sources import catalog, jdbc
 from comanda.sources.staging import read_staged_tables, stage_tables
 from comanda.sources.store import ParquetStore
 from comanda.sources.tables import as_text, read_operational, read_order_updates, read_table
+from comanda.streaming.state import OrderState
+from comanda.streaming.upsert import change_stream, run_until_caught_up
 
 
 def _fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
@@ -357,3 +359,40 @@ def seed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Empty a Parquet operational store and load the starter rows."""
     store = ParquetStore(spark, fresh_dir(spark, "seeded-store"))
     return reload.load_seed_rows(spark, store)
+
+
+# -- order versions, incremental merge and streaming -----------------------------------------
+
+def latest_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return versions.latest_order_versions(read_table(spark, source_dir, "food_orders"),
+                                          read_order_updates(spark, source_dir))
+
+
+def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the change feed into the stored history and fact, refresh the views."""
+    root = fresh_dir(spark, "incremental-merge")
+    t = read_operational(spark, source_dir, ["restaurants", "products", "food_orders"])
+    state = incremental.merge_changes(spark, t["food_orders"], source_dir, root,
+                                      file_pattern="order_updates.parquet")
+    incremental.publish_state(spark, state, _job_db("incremental"), t["products"],
+                              t["restaurants"])
+    return incremental.current_fact(state)
+
+
+def _streamed_state(spark: SparkSession, source_dir: str, purpose: str) -> OrderState:
+    root = fresh_dir(spark, purpose)
+    state = OrderState(spark, root)
+    state.initialise(read_table(spark, source_dir, "food_orders"))
+    stream = change_stream(spark, source_dir, "order_updates.parquet", max_files_per_trigger=1)
+    run_until_caught_up(state, stream, f"{root}/_checkpoint")
+    return state
+
+
+def streaming_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the change feed into the stored fact table until caught up."""
+    return incremental.current_fact(_streamed_state(spark, source_dir, "streaming-upsert"))
+
+
+def streaming_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales kept current by the streamed changes."""
+    return _streamed_state(spark, source_dir, "streaming-monthly").monthly()
