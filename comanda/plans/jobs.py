@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators import generate, integrity, reports, star, versions
+from comanda.operators import forecast, generate, integrity, reports, star, versions
 from comanda.operators.cleaning import clean_orders
 from comanda.plans import incremental, refresh, reload, validation, warehouse
 from comanda.plans.workspace import fresh_dir
@@ -396,3 +396,9 @@ def streaming_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales kept current by the streamed changes."""
     return _streamed_state(spark, source_dir, "streaming-monthly").monthly()
+
+
+def forecast_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three months of sales forecast per restaurant after the history ends."""
+    return forecast.forecast_monthly_sales(_fact(spark, source_dir, "date"),
+                                           read_table(spark, source_dir, "restaurants"), 3)
