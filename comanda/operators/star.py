@@ -51,15 +51,31 @@ def typed_orders(food_orders: DataFrame, grain: str = "date",
                         skip_missing=skip_missing)
 
 
-def order_facts(orders: DataFrame) -> DataFrame:
-    """``fact_pedidos`` from typed orders: complete rows only, exact repeats once.
+FACT_SOURCE_COLUMNS = ["id", "user_id", "restaurant_id", "product_id", "total_price",
+                       "order_date"]
 
-    The projection comes first so that nulls in unused columns (status, pickup)
-    never drop an order. Orders whose product or restaurant is unknown stay.
-    The repeat removal is one shuffle keyed by the whole (narrow) fact row; the
-    order id makes the key unique, so there is no hot key.
+
+def _order_types(grain: str) -> dict:
+    _check_grain(grain)
+    return {"id": "bigint", "restaurant_id": "bigint", "product_id": "bigint",
+            "total_price": MONEY, "order_date": "date" if grain == "date" else "timestamp_ntz"}
+
+
+def order_facts(food_orders: DataFrame, grain: str = "date",
+                skip_missing: bool = False) -> DataFrame:
+    """``fact_pedidos`` from order rows (staged text or typed), at the given grain.
+
+    Complete rows only, exact repeats once. The projection comes first, so
+    nulls in unused columns (status, pickup) never drop an order; orders whose
+    product or restaurant is unknown stay. Repeats are removed on the stored
+    values before anything is parsed: the shuffle is keyed by the narrow raw
+    row (the order id makes it unique, so there is no hot key), and the text
+    is read once per distinct row, after the shuffle, in parallel.
     """
-    fact = orders.select(
+    raw = food_orders.select(*[c for c in FACT_SOURCE_COLUMNS if c in food_orders.columns])
+    types = _order_types(grain)
+    typed = cast_columns(raw.distinct(), types, skip_missing=skip_missing)
+    fact = typed.select(
         F.col("id").alias("pedido_id"),
         F.col("user_id"),
         F.col("restaurant_id").alias("restaurante_id"),
@@ -67,15 +83,19 @@ def order_facts(orders: DataFrame) -> DataFrame:
         F.col("order_date").alias("fecha"),
         F.col("total_price").alias("total"),
     )
-    return drop_incomplete(fact).distinct()
+    return drop_incomplete(fact)
 
 
-def time_dimension(orders: DataFrame) -> DataFrame:
+def time_dimension(food_orders: DataFrame, grain: str = "date") -> DataFrame:
     """``dim_tiempo``: every distinct observed order time (not a dense calendar).
 
     Built from all order rows, including those the fact drops for other nulls.
+    Distinct texts are read once each; texts naming the same date (or instant)
+    give one row.
     """
-    times = orders.select(F.col("order_date").alias("fecha")).dropna().distinct()
+    texts = food_orders.select("order_date").distinct()
+    typed = cast_columns(texts, {"order_date": _order_types(grain)["order_date"]})
+    times = typed.select(F.col("order_date").alias("fecha")).dropna().distinct()
     return times.select(
         "fecha",
         F.year("fecha").alias("anio"),
@@ -112,13 +132,14 @@ def restaurant_dimension(restaurants: DataFrame) -> DataFrame:
 
 def build_star(food_orders: DataFrame, products: DataFrame, restaurants: DataFrame,
                grain: str = "date", skip_missing: bool = False) -> dict[str, DataFrame]:
-    """The four star tables at the given grain, lazily."""
-    orders = typed_orders(food_orders, grain, skip_missing=skip_missing)
+    """The four star tables at the given grain, lazily, from staged or typed rows."""
+    if grain != "date" and skip_missing:
+        raise ValueError("only the date-grain build skips missing columns")
     return {
-        "dim_tiempo": time_dimension(orders),
+        "dim_tiempo": time_dimension(food_orders, grain),
         "dim_producto": product_dimension(products),
         "dim_restaurante": restaurant_dimension(restaurants),
-        "fact_pedidos": order_facts(orders),
+        "fact_pedidos": order_facts(food_orders, grain, skip_missing=skip_missing),
     }
 
 

@@ -28,8 +28,7 @@ from comanda.streaming.upsert import change_stream, run_until_caught_up
 
 
 def _fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
-    orders = star.typed_orders(read_table(spark, source_dir, "food_orders"), grain)
-    return star.order_facts(orders)
+    return star.order_facts(read_table(spark, source_dir, "food_orders"), grain)
 
 
 def _complete_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,13 +105,12 @@ def clean_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_time_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = star.typed_orders(read_table(spark, source_dir, "food_orders"), "date")
-    return star.time_dimension(orders).orderBy("fecha")
+    return star.time_dimension(read_table(spark, source_dir, "food_orders"), "date").orderBy("fecha")
 
 
 def dim_time_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = star.typed_orders(read_table(spark, source_dir, "food_orders"), "timestamp")
-    return star.time_dimension(orders).orderBy("fecha")
+    return star.time_dimension(read_table(spark, source_dir, "food_orders"),
+                               "timestamp").orderBy("fecha")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,7 +335,7 @@ def publish_star_to_bi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the date-grain star and publish it to a reporting database."""
     staged = {n: as_text(df) for n, df in
               read_operational(spark, source_dir, ["restaurants", "products", "food_orders"]).items()}
-    star_tables = warehouse.star_from_typed(warehouse.typed_inputs(staged, "date"))
+    star_tables = warehouse.star_from_staged(staged, "date")
     url = jdbc.embedded_database_url(f"bi_{uuid.uuid4().hex[:10]}")
     rows = []
     for name in schemas.STAR_TABLES:

@@ -152,7 +152,7 @@ def test_publish_star(spark, sf0001):
     assert out[("dim_restaurante", "nombre")].startswith("VARCHAR(")
     # Round trip through the database.
     staged = {n: as_text(spark.read.parquet(f"{sf0001}/{n}.parquet")) for n in schemas.LOAD_ORDER}
-    s = warehouse.star_from_typed(warehouse.typed_inputs(staged, "date"))
+    s = warehouse.star_from_staged(staged, "date")
     url = jdbc.embedded_database_url("bi_roundtrip")
     jdbc.publish_table(s["fact_pedidos"], url, "fact_pedidos")
     back = spark.read.jdbc(url, "fact_pedidos")
@@ -171,10 +171,9 @@ def test_seed_rows_job(spark):
     assert out["orders"] == (3, 3) and out["products"] == (6, 6)
 
 
-def test_star_from_typed_matches_build_star(spark, sf0001):
+def test_star_from_text_matches_star_from_typed(spark, sf0001):
     raw = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in schemas.LOAD_ORDER}
     a = star.build_star(raw["food_orders"], raw["products"], raw["restaurants"], "date")
-    b = warehouse.star_from_typed(warehouse.typed_inputs(
-        {n: as_text(df) for n, df in raw.items()}, "date"))
+    b = warehouse.star_from_staged({n: as_text(df) for n, df in raw.items()}, "date")
     for t in schemas.STAR_TABLES:
         assert sorted(map(tuple, a[t].collect())) == sorted(map(tuple, b[t].collect())), t
