@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comanda.operators.cleaning import cast_columns, drop_incomplete
+from comanda.operators.joins import drop_exact_repeats
 from comanda.schemas import MONEY
 
 GRAINS = ("date", "timestamp")
@@ -68,13 +69,12 @@ def order_facts(food_orders: DataFrame, grain: str = "date",
     Complete rows only, exact repeats once. The projection comes first, so
     nulls in unused columns (status, pickup) never drop an order; orders whose
     product or restaurant is unknown stay. Repeats are removed on the stored
-    values before anything is parsed: the shuffle is keyed by the narrow raw
-    row (the order id makes it unique, so there is no hot key), and the text
-    is read once per distinct row, after the shuffle, in parallel.
+    values before anything is parsed, shuffling only order ids unless many
+    ids repeat (:func:`comanda.operators.joins.drop_exact_repeats`).
     """
     raw = food_orders.select(*[c for c in FACT_SOURCE_COLUMNS if c in food_orders.columns])
     types = _order_types(grain)
-    typed = cast_columns(raw.distinct(), types, skip_missing=skip_missing)
+    typed = cast_columns(drop_exact_repeats(raw, "id"), types, skip_missing=skip_missing)
     fact = typed.select(
         F.col("id").alias("pedido_id"),
         F.col("user_id"),
