@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comanda.operators.joins import materialise
+
 SUM_TYPE = T.DecimalType(38, 2)
 
 
@@ -36,6 +38,8 @@ def monthly_history(fact: DataFrame, last_month: int | None = None) -> DataFrame
     m = (fact.groupBy("restaurante_id",
                       (F.year("fecha") * 12 + F.month("fecha") - 1).alias("t"))
          .agg(F.sum(F.col("total").cast(SUM_TYPE)).cast("double").alias("ventas")))
+    # One row per restaurant and month: stored once, read by every later step.
+    m = materialise(m)
     if last_month is None:
         last_month = m.agg(F.max("t")).first()[0]
     m = m.where(F.col("t") <= F.lit(last_month))

@@ -3,38 +3,54 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.operators import integrity
-from comanda.operators.joins import materialise
+from comanda.sources import files
 
 
 @dataclass
 class ValidationResult:
-    violations: DataFrame            # (table_name, rule, column_name, id)
-    clean: dict[str, DataFrame]      # rows passing every rule, per table
+    violations: DataFrame             # (table_name, rule, column_name, id)
+    clean: dict[str, DataFrame]       # rows passing every rule, per table
     quarantine: dict[str, DataFrame]  # failing rows with failed_rules, per table
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    if files.exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def validate_and_quarantine(tables: dict[str, DataFrame], out_dir: str,
                             dedupe_first: bool = False) -> ValidationResult:
     """Check every declared rule in one pass per table and store the split.
 
-    Writes ``<out_dir>/quarantine/<table>`` (failing rows with an array of the
-    (rule, column_name) pairs they fail) and ``<out_dir>/clean/<table>`` (rows
-    passing every rule), replacing earlier output. Each flagged table is
-    materialised once, so the rule joins are not recomputed for the two
-    outputs and the violation list.
+    Each table is written once, partitioned by outcome:
+    ``<out_dir>/<table>/outcome=quarantine`` holds failing rows with the array
+    of (rule, column_name) pairs they fail (``failed_rules``), and
+    ``<out_dir>/<table>/outcome=clean`` the rows passing every rule. Earlier
+    output is replaced. The violation list is read from the quarantined rows,
+    so the rules run once.
     """
     spark = next(iter(tables.values())).sparkSession
-    flagged = {n: materialise(df) for n, df in integrity.flag_rows(tables, dedupe_first).items()}
-    clean, quarantine = {}, {}
-    for name, df in flagged.items():
-        bad, good = integrity.split_quarantine(df)
-        qpath, cpath = f"{out_dir}/quarantine/{name}", f"{out_dir}/clean/{name}"
-        bad.write.mode("overwrite").parquet(qpath)
-        good.write.mode("overwrite").parquet(cpath)
-        quarantine[name] = spark.read.parquet(qpath)
-        clean[name] = spark.read.parquet(cpath)
-    return ValidationResult(integrity.violations_of(flagged), clean, quarantine)
+    clean, quarantine, parts = {}, {}, []
+    for name, df in integrity.flag_rows(tables, dedupe_first).items():
+        path = f"{out_dir}/{name}"
+        checked = (df.withColumnRenamed("_failures", "failed_rules")
+                   .withColumn("outcome", F.when(F.size("failed_rules") > 0,
+                                                 F.lit("quarantine")).otherwise(F.lit("clean"))))
+        checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        schema = checked.drop("outcome").schema
+        quarantine[name] = _read_or_empty(spark, f"{path}/outcome=quarantine", schema)
+        clean[name] = _read_or_empty(spark, f"{path}/outcome=clean", schema).drop("failed_rules")
+        parts.append(quarantine[name]
+                     .select(F.lit(name).alias("table_name"), "id",
+                             F.explode("failed_rules").alias("f"))
+                     .select("table_name", F.col("f.rule").alias("rule"),
+                             F.col("f.column_name").alias("column_name"), "id"))
+    violations = reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    return ValidationResult(violations, clean, quarantine)

@@ -110,24 +110,29 @@ class OrderState:
                      .alias("_ventas"),
                      (F.count(F.lit(1)) * F.lit(sign)).alias("num_pedidos")))
 
-    def _write_buckets(self, versions_df: DataFrame, version: int) -> tuple[dict, dict]:
-        """Write history and fact of the given (bucketed) versions; returns folders."""
+    def _write_buckets(self, versions_df: DataFrame, version: int
+                       ) -> tuple[dict, dict, DataFrame]:
+        """Write history and fact of the given (bucketed) versions.
+
+        The fact is derived from the history as written, so the versions are
+        computed once. Returns the bucket folders of both tables (listed, not
+        scanned) and the written history.
+        """
         hdir, fdir = self._dir("history", version), self._dir("fact", version)
         versions_df.write.mode("overwrite").partitionBy("bucket").parquet(hdir)
-        # One row per bucket: which buckets hold history and fact rows.
-        present = versions_df.groupBy("bucket").agg(
-            F.max(versions.complete(versions_df).cast("int")).alias("has_fact")).collect()
-        fact_df = versions_df.where(versions.complete(versions_df)).select(
+        written = self.spark.read.parquet(hdir)
+        fact_df = written.where(versions.complete(written)).select(
             F.col("id").alias("pedido_id"), "user_id",
             F.col("restaurant_id").alias("restaurante_id"),
             F.col("product_id").alias("producto_id"),
             F.col("order_date").cast("date").alias("fecha"),
             F.col("total_price").alias("total"), "bucket")
         fact_df.write.mode("overwrite").partitionBy("bucket").parquet(fdir)
-        hist = {int(r["bucket"]): f"{hdir}/bucket={int(r['bucket'])}" for r in present}
-        facts = {int(r["bucket"]): f"{fdir}/bucket={int(r['bucket'])}"
-                 for r in present if r["has_fact"]}
-        return hist, facts
+        hist = {int(n.split("=")[1]): f"{hdir}/{n}"
+                for n in files.child_names(self.spark, hdir) if n.startswith("bucket=")}
+        facts = {int(n.split("=")[1]): f"{fdir}/{n}"
+                 for n in files.child_names(self.spark, fdir) if n.startswith("bucket=")}
+        return hist, facts, written.drop("bucket")
 
     def initialise(self, orders: DataFrame) -> None:
         """Version 0 from the order table (exact repeats once), unless state exists."""
@@ -136,10 +141,9 @@ class OrderState:
         base = versions.as_candidates(orders, orders.limit(0).withColumn(
             "changed_at", F.lit(None).cast("timestamp_ntz")))
         cur = versions.typed(versions.latest(base)).drop("_is_change")
-        cur = materialise(cur.withColumn("bucket", self._bucket()))
-        hist, fact = self._write_buckets(cur, 0)
+        hist, fact, written = self._write_buckets(cur.withColumn("bucket", self._bucket()), 0)
         monthly_dir = self._dir("monthly", 0)
-        self._monthly_of(versions.facts_of(cur), 1).write.mode("overwrite").parquet(monthly_dir)
+        self._monthly_of(versions.facts_of(written), 1).write.mode("overwrite").parquet(monthly_dir)
         self._commit(0, -1, hist, fact, monthly_dir)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -170,9 +174,7 @@ class OrderState:
         merged_in = incoming.select(*cols) if old is None else \
             old.select(*cols).unionByName(incoming.select(*cols))
         merged = versions.latest(merged_in).drop("_is_change").withColumn("bucket", self._bucket())
-        merged = materialise(merged)
-
-        hist_new, fact_new = self._write_buckets(merged, version)
+        hist_new, fact_new, merged = self._write_buckets(merged, version)
         history = {**c["history"], **hist_new}
         fact = {k: v for k, v in c["fact"].items() if k not in touched}
         fact.update(fact_new)

@@ -100,7 +100,7 @@ def test_validated_build(spark, sf001):
     fact_ids = {r.pedido_id for r in rows}
     q = spark.read.parquet(*glob.glob(
         spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0].replace("file:", "")
-        + "/comanda/warehouse-validated-*/validation/quarantine/food_orders"))
+        + "/comanda/warehouse-validated-*/validation/food_orders/outcome=quarantine"))
     q_ids = {r.id for r in q.select("id").distinct().collect()}
     all_ids = {r[0] for r in duck_rows("SELECT DISTINCT id FROM food_orders", sf001)}
     assert fact_ids | q_ids == all_ids
