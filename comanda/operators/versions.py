@@ -48,18 +48,22 @@ def _version_key(cols: list[str]) -> Column:
     return F.struct(F.col("_is_change"), F.col("changed_at"), *[F.col(c) for c in cols])
 
 
-def latest(candidates: DataFrame, count_changes: bool = False) -> DataFrame:
+def latest(candidates: DataFrame, count_changes: bool = False,
+           keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per id: the candidate with the greatest (is_change, changed_at).
 
     ``candidates`` has the order columns, ``changed_at`` and ``_is_change``.
     With ``count_changes``, adds ``changes``: the number of change rows per id
-    (pass distinct change rows to count distinct changes).
+    (pass distinct change rows to count distinct changes). ``keys`` may add
+    columns that are functions of the id (such as a storage bucket), so a
+    partitioning by them serves the aggregation without another shuffle.
     """
     aggs = [F.max(_version_key(VALUE_COLUMNS)).alias("_v")]
     if count_changes:
         aggs.append(F.sum("_is_change").cast("int").alias("changes"))
-    out = candidates.groupBy("id").agg(*aggs)
-    cols = [F.col("id")] + [F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS] + \
+    out = candidates.groupBy(*keys).agg(*aggs)
+    extra = [F.col(k) for k in keys if k != "id"]
+    cols = [F.col("id")] + extra + [F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS] + \
         [F.col("_v.changed_at").alias("changed_at"), F.col("_v._is_change").alias("_is_change")]
     if count_changes:
         cols.append(F.col("changes"))

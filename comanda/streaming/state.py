@@ -43,6 +43,17 @@ class OrderState:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col("id")), F.lit(self.buckets)).cast("int")
 
+    def _latest_by_bucket(self, candidates: DataFrame) -> DataFrame:
+        """Current versions, computed after one shuffle by bucket.
+
+        The shuffle by bucket both groups each id (the bucket is a function of
+        the id) and lays the rows out so that each bucket is written by one
+        task, as one file per table.
+        """
+        by_bucket = candidates.withColumn("bucket", self._bucket()).repartition(
+            self.buckets, "bucket")
+        return versions.latest(by_bucket, keys=("bucket", "id")).drop("_is_change")
+
     def _dir(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:012d}"
 
@@ -140,8 +151,8 @@ class OrderState:
             return
         base = versions.as_candidates(orders, orders.limit(0).withColumn(
             "changed_at", F.lit(None).cast("timestamp_ntz")))
-        cur = versions.typed(versions.latest(base)).drop("_is_change")
-        hist, fact, written = self._write_buckets(cur.withColumn("bucket", self._bucket()), 0)
+        cur = self._latest_by_bucket(versions.typed(base))
+        hist, fact, written = self._write_buckets(cur, 0)
         monthly_dir = self._dir("monthly", 0)
         self._monthly_of(versions.facts_of(written), 1).write.mode("overwrite").parquet(monthly_dir)
         self._commit(0, -1, hist, fact, monthly_dir)
@@ -173,8 +184,7 @@ class OrderState:
         cols = versions.ORDER_COLUMNS + ["changed_at", "_is_change"]
         merged_in = incoming.select(*cols) if old is None else \
             old.select(*cols).unionByName(incoming.select(*cols))
-        merged = versions.latest(merged_in).drop("_is_change").withColumn("bucket", self._bucket())
-        hist_new, fact_new, merged = self._write_buckets(merged, version)
+        hist_new, fact_new, merged = self._write_buckets(self._latest_by_bucket(merged_in), version)
         history = {**c["history"], **hist_new}
         fact = {k: v for k, v in c["fact"].items() if k not in touched}
         fact.update(fact_new)
