@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from comanda.operators.joins import materialise
 from comanda.operators.star import FACT_CTE_SQL
 
 # Exact accumulator for money sums: wide enough for any realistic total.
@@ -188,40 +189,71 @@ RECONCILED_REPORTS = ["sales_by_month", "sales_by_product", "sales_by_restaurant
                       "user_frequency", "daily_sales", "peak_hours"]
 
 
+# Grouping columns of each reconciled report (all read from one pass).
+_RECONCILED_KEYS = {
+    "sales_by_month": ["anio", "mes"],
+    "sales_by_product": ["producto_id"],
+    "sales_by_restaurant": ["restaurante_id"],
+    "user_frequency": ["user_id"],
+    "daily_sales": ["dia"],
+    "peak_hours": ["hora"],
+}
+
+
 def report_reconciliation(fact: DataFrame, dim_product: DataFrame,
                           dim_restaurant: DataFrame) -> DataFrame:
     """Does each report add up to the fact's total sales and order count?
 
-    ``fact`` is the timestamp-grain fact; the daily report uses its dates. Report
-    sales are re-read as exact cents before summing (each report row is a
-    two-decimal amount stored as double), so a report that loses or multiplies
-    no order matches the fact to the cent. Every report reads the same fact
-    subtree, so Spark reuses its repeat-removal shuffle across all six.
+    ``fact`` is the timestamp-grain fact (the daily report uses its dates). One
+    pass over the fact computes every report's partial totals together - one
+    grouping set per report key plus the grand total - so the fact is read and
+    de-duplicated once, and the shuffle carries only partial sums. The two
+    dimension reports then join their (small) per-key totals with the
+    dimension and regroup by name, exactly as the reports do. Report sales are
+    re-read as exact cents before summing (each report row is a two-decimal
+    amount stored as double), so a report that loses or multiplies no order
+    matches the fact to the cent.
     """
-    by_date = fact.withColumn("fecha", F.col("fecha").cast("date"))
-    reports = {
-        "sales_by_month": (monthly_totals(fact), "total_ventas", "num_pedidos"),
-        "sales_by_product": (_by_name(_per_key(fact, "producto_id"), dim_product, "producto_id"),
-                             "total_ventas", "num_pedidos"),
-        "sales_by_restaurant": (_by_name(_per_key(fact, "restaurante_id"), dim_restaurant,
-                                         "restaurante_id"), "total_ventas", "num_pedidos"),
-        "user_frequency": (user_frequency(fact), "total_gastado", "pedidos_realizados"),
-        "daily_sales": (daily_sales(by_date), "total_ventas", "num_pedidos"),
-        "peak_hours": (peak_hours(fact), "total_ventas", "num_pedidos"),
+    keyed = fact.select(
+        F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), "producto_id",
+        "restaurante_id", "user_id", F.col("fecha").cast("date").alias("dia"),
+        F.hour("fecha").alias("hora"), "total", "pedido_id")
+    cols = ["anio", "mes", "producto_id", "restaurante_id", "user_id", "dia", "hora"]
+    sets = list(_RECONCILED_KEYS.values()) + [[]]
+    flags = {name: keys[0] for name, keys in _RECONCILED_KEYS.items()}
+    partial = keyed.groupingSets(sets, *cols).agg(
+        _exact_sum().alias("_ventas"), F.count("pedido_id").alias("_n"),
+        *[F.grouping(c).alias(f"_g_{c}") for c in flags.values()])
+    # A few rows per month, product, restaurant, user, day and hour: stored once.
+    partial = materialise(partial)
+
+    def rows_of(name: str) -> DataFrame:
+        return partial.where(F.col(f"_g_{flags[name]}") == 0)
+
+    def by_name(name: str, key: str, dim: DataFrame) -> DataFrame:
+        joined = rows_of(name).select(key, "_ventas", "_n").join(dim.select(key, "nombre"), key)
+        return joined.groupBy("nombre").agg(F.sum("_ventas").alias("_ventas"),
+                                            F.sum("_n").alias("_n"))
+
+    report_rows = {
+        "sales_by_month": rows_of("sales_by_month"),
+        "sales_by_product": by_name("sales_by_product", "producto_id", dim_product),
+        "sales_by_restaurant": by_name("sales_by_restaurant", "restaurante_id", dim_restaurant),
+        "user_frequency": rows_of("user_frequency"),
+        "daily_sales": rows_of("daily_sales"),
+        "peak_hours": rows_of("peak_hours"),
     }
-    parts = []
+    cents = F.round(F.col("_ventas").cast("double"), 2).cast(SUM_TYPE)
+    totals = None
     for name in RECONCILED_REPORTS:
-        df, sales, count = reports[name]
-        parts.append(df.agg(
-            F.lit(name).alias("report_name"),
-            F.sum(F.round(F.col(sales), 2).cast(SUM_TYPE)).alias("_ventas"),
-            F.sum(count).cast("bigint").alias("num_pedidos")))
-    fact_part = fact.agg(F.lit(None).cast("string").alias("report_name"),
-                         _exact_sum().alias("_ventas"),
-                         F.count("pedido_id").alias("num_pedidos"))
-    rows = fact_part
-    for p in parts:
-        rows = rows.unionByName(p)
+        part = report_rows[name].agg(F.lit(name).alias("report_name"),
+                                     F.sum(cents).alias("_ventas"),
+                                     F.sum("_n").cast("bigint").alias("num_pedidos"))
+        totals = part if totals is None else totals.unionByName(part)
+    grand = partial.where(sum(F.col(f"_g_{c}") for c in flags.values()) == len(flags)).select(
+        F.lit(None).cast("string").alias("report_name"), F.col("_ventas").cast(SUM_TYPE),
+        F.col("_n").cast("bigint").alias("num_pedidos"))
+    rows = grand.unionByName(totals)
     # Seven rows: spread the fact's totals over the report rows with a window.
     everything = Window.partitionBy()
     is_fact = F.col("report_name").isNull()
@@ -235,9 +267,10 @@ def report_reconciliation(fact: DataFrame, dim_product: DataFrame,
         _as_double("_ventas", "total_ventas"),
         F.coalesce("num_pedidos", F.lit(0)).cast("bigint").alias("num_pedidos"),
         _as_double("_fact", "fact_total"),
-        "fact_count",
+        F.coalesce("fact_count", F.lit(0)).cast("bigint").alias("fact_count"),
         ((F.coalesce(F.col("_ventas"), F.lit(0)) == F.coalesce(F.col("_fact"), F.lit(0)))
-         & (F.coalesce(F.col("num_pedidos"), F.lit(0)) == F.col("fact_count"))).alias("matches"),
+         & (F.coalesce(F.col("num_pedidos"), F.lit(0))
+            == F.coalesce(F.col("fact_count"), F.lit(0)))).alias("matches"),
     ).orderBy("report_name")
 
 
