@@ -1,7 +1,7 @@
 """The star schema: one order fact and time, product and restaurant dimensions.
 
 Table and column names (``fact_pedidos``, ``dim_tiempo``, ``fecha``, ``total``
-...) are the warehouse's output contract and stay as they are.
+...) are the names the warehouse publishes and stay as they are.
 
 ``grain`` is ``"date"`` (fecha is the calendar date of the order time) or
 ``"timestamp"`` (fecha is the order instant).

@@ -400,3 +400,9 @@ def forecast_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three months of sales forecast per restaurant after the history ends."""
     return forecast.forecast_monthly_sales(_fact(spark, source_dir, "date"),
                                            read_table(spark, source_dir, "restaurants"), 3)
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many ids each declared rule flags, per table and column."""
+    return integrity.quarantine_summary(
+        integrity.validate_operational_tables(_operational(spark, source_dir)))

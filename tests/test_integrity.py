@@ -20,6 +20,7 @@ CASES = [
     (jobs.validate_operational_tables, integrity.VALIDATE_OPERATIONAL_TABLES_SQL),
     (jobs.apply_defaults, integrity.APPLY_DEFAULTS_SQL),
     (jobs.cascade_delete, integrity.CASCADE_DELETE_SQL),
+    (jobs.quarantine_summary, integrity.QUARANTINE_SUMMARY_SQL),
 ]
 
 
