@@ -17,8 +17,8 @@ from comanda.schemas import MONEY
 
 # Plain decimal text: optional sign, digits, optional fraction.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# yyyy-MM-dd, optionally followed by HH:mm:ss and a fraction of a second.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+# yyyy-MM-dd, optionally followed by HH:mm:ss (hours 00-23) and a fraction of a second.
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?$"
 
 
 def _col(c: Column | str) -> Column:

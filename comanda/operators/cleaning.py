@@ -89,7 +89,7 @@ SELECT id, user_id, restaurant_id, product_id,
        THEN TRY_CAST(trim(total_price) AS DECIMAL(10,2)) END AS total_price,
   order_status, pick_in_site,
   CASE WHEN regexp_full_match(trim(order_date),
-            '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+            '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?')
        THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS order_date
 FROM food_orders
 """

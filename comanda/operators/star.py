@@ -27,7 +27,7 @@ parsed AS (
     CASE WHEN regexp_full_match(trim(total_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
          THEN TRY_CAST(trim(total_price) AS DECIMAL(10,2)) END AS total,
     CASE WHEN regexp_full_match(trim(order_date),
-              '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?')
          THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS ts
   FROM food_orders),
 fact AS (
@@ -148,7 +148,7 @@ def build_star(food_orders: DataFrame, products: DataFrame, restaurants: DataFra
 _TIME_SQL = r"""
 WITH t AS (
   SELECT CASE WHEN regexp_full_match(trim(order_date),
-              '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?')
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?')
          THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS ts
   FROM food_orders)
 """
