@@ -116,3 +116,26 @@ def test_cascade_leaves_no_dangling_rows(spark, sf001):
     dead = before["restaurants"].where(F.col("is_available") == F.lit(False)).select("id")
     for t in ("menus", "reservations", "food_orders"):
         assert keep[t].join(dead, keep[t]["restaurant_id"] == dead["id"], "left_semi").count() == 0
+
+
+def test_numbering_splits_a_hot_group(spark):
+    """One group holds a third of the rows; its numbers stay 1..n across partitions."""
+    n = 30000
+    df = spark.range(0, n, numPartitions=16).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 97 + 1).alias("g"),
+        F.col("id").alias("v"))
+    # Keep the sorted partitions apart so the hot group really spans several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = integrity.number_within_groups(df, ["g"], ["v"], name="k")
+        hot = out.where(F.col("g") == 0)
+        assert hot.select(F.spark_partition_id()).distinct().count() > 1
+        rows = hot.orderBy("v").select("k").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stats = out.groupBy("g").agg(F.min("k").alias("lo"), F.max("k").alias("hi"),
+                                 F.count("*").alias("c"), F.countDistinct("k").alias("d"))
+    assert stats.where((F.col("lo") != 1) | (F.col("hi") != F.col("c"))
+                       | (F.col("d") != F.col("c"))).count() == 0
+    # Numbers follow the order within each group.
+    assert [r.k for r in rows] == list(range(1, len(rows) + 1))
