@@ -61,6 +61,11 @@ def cast_columns(df: DataFrame, types: dict[str, str | T.DataType],
     return df.withColumns(exprs) if exprs else df
 
 
+def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename columns: ``{new_name: source_column}``, in that order."""
+    return df.select([F.col(src).alias(new) for new, src in mapping.items()])
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop a row if any of its (projected) columns is NULL or NaN.
 

@@ -130,6 +130,25 @@ def restaurant_dimension(restaurants: DataFrame) -> DataFrame:
     return drop_incomplete(dim)
 
 
+def with_time(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Fact rows with their time attributes (inner join on fecha).
+
+    The reports read year and month from fecha itself; this row-level join is
+    for consumers that want the dimension's columns beside each order.
+    """
+    return fact.join(dim_time, "fecha", "inner")
+
+
+def with_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows with their product (inner join; unknown products drop out)."""
+    return fact.join(dim_product, "producto_id", "inner")
+
+
+def with_restaurant(fact: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+    """Fact rows with their restaurant (inner join; unknown restaurants drop out)."""
+    return fact.join(dim_restaurant, "restaurante_id", "inner")
+
+
 def build_star(food_orders: DataFrame, products: DataFrame, restaurants: DataFrame,
                grain: str = "date", skip_missing: bool = False) -> dict[str, DataFrame]:
     """The four star tables at the given grain, lazily, from staged or typed rows."""

@@ -132,9 +132,11 @@ TYPED_TEXT = [
 ]
 
 # Column defaults of the store, used when an insert omits the column.
+# CURRENT_TIME stands for the time of the insert.
+CURRENT_TIME = "current time"
 DEFAULTS = {
     "restaurants": {"is_available": True, "table_quantity": 10},
-    "food_orders": {"pick_in_site": False},
+    "food_orders": {"pick_in_site": False, "order_date": CURRENT_TIME},
 }
 
 # Star schema as the warehouse DDL declares it (keys as text, money as double).

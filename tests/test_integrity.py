@@ -139,3 +139,14 @@ def test_numbering_splits_a_hot_group(spark):
                        | (F.col("d") != F.col("c"))).count() == 0
     # Numbers follow the order within each group.
     assert [r.k for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_order_defaults_fill_time_of_insert(spark):
+    batch = spark.createDataFrame(
+        [(7, "user001", 1, 1, "10.00", "listo")],
+        "id bigint, user_id string, restaurant_id bigint, product_id bigint, "
+        "total_price string, order_status string")
+    row = integrity.apply_defaults(batch, "food_orders",
+                                   now=F.lit("2025-06-01 12:30:00").cast("timestamp_ntz")).first()
+    assert row.pick_in_site is False and row.order_date == "2025-06-01 12:30:00"
+    assert integrity.apply_defaults(batch, "food_orders").first().order_date is not None

@@ -122,3 +122,20 @@ def test_edge_fixture(spark):
     with pytest.raises(ValueError):
         reports.peak_hours(date_fact)
     assert reports.daily_sales(date_fact).count() == 5
+
+
+def test_row_level_joins_agree_with_reports(spark, sf0001):
+    s = star.build_star(*[spark.read.parquet(f"{sf0001}/{n}.parquet")
+                          for n in ("food_orders", "products", "restaurants")], grain="date")
+    fact = s["fact_pedidos"]
+    by_join = (star.with_product(fact, s["dim_producto"]).groupBy("nombre")
+               .agg(F.sum("total").cast("double").alias("total_ventas"),
+                    F.count("pedido_id").alias("num_pedidos")))
+    assert sorted(map(tuple, by_join.collect())) == \
+        sorted(map(tuple, reports.sales_by_product(fact, s["dim_producto"]).collect()))
+    timed = star.with_time(fact, s["dim_tiempo"])
+    assert timed.count() == fact.count()
+    assert star.with_restaurant(fact, s["dim_restaurante"]).count() == sum(
+        r.num_pedidos for r in reports.sales_by_restaurant(fact, s["dim_restaurante"]).collect())
+    month = reports.chronological(reports.monthly_totals(fact), "anio", "mes").collect()
+    assert [(r.anio, r.mes) for r in month] == sorted((r.anio, r.mes) for r in month)
