@@ -45,52 +45,64 @@ def _complete_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ------------------------------------------------------------------
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consumption trend: sales and order count per calendar month, in time order."""
     return reports.sales_by_month(_fact(spark, source_dir, "date"))
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month growth of sales against the previous month with orders."""
     return reports.monthly_growth(_fact(spark, source_dir, "date"))
 
 
 def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and order count per product name, largest sales first."""
     dim = star.product_dimension(read_table(spark, source_dir, "products"))
     return reports.sales_by_product(_fact(spark, source_dir, "date"), dim)
 
 
 def sales_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and order count per restaurant name, largest sales first."""
     dim = star.restaurant_dimension(read_table(spark, source_dir, "restaurants"))
     return reports.sales_by_restaurant(_fact(spark, source_dir, "date"), dim)
 
 
 def user_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and spend per user, most frequent first."""
     return reports.user_frequency(_fact(spark, source_dir, "date"))
 
 
 def top_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 users with most orders (then spend), ranked 1..100."""
     return reports.top_users(_fact(spark, source_dir, "date"), 100)
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and order count per calendar day, in date order."""
     return reports.daily_sales(_fact(spark, source_dir, "date"))
 
 
 def daily_sales_by_instant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily report at timestamp grain: one row per order instant."""
     return reports.daily_sales(_fact(spark, source_dir, "timestamp"))
 
 
 def peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and order count per hour of day over all days, highest revenue first."""
     return reports.peak_hours(_fact(spark, source_dir, "timestamp"))
 
 
 def restaurant_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month growth per restaurant against its own previous month."""
     return reports.restaurant_monthly_growth(_fact(spark, source_dir, "date"))
 
 
 def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering users per month (HyperLogLog, within a few percent)."""
     return reports.approx_distinct_users_by_month(_complete_orders(spark, source_dir))
 
 
 def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each report adds up to the fact's total sales and order count."""
     return reports.report_reconciliation(
         _fact(spark, source_dir, "timestamp"),
         star.product_dimension(read_table(spark, source_dir, "products")),
@@ -101,23 +113,28 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- cleaning and star ---------------------------------------------------------
 
 def clean_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows with money and time read; unreadable values become NULL."""
     return clean_orders(read_table(spark, source_dir, "food_orders"))
 
 
 def dim_time_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time dimension at date grain: every distinct order date."""
     return star.time_dimension(read_table(spark, source_dir, "food_orders"), "date").orderBy("fecha")
 
 
 def dim_time_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time dimension at timestamp grain: every distinct order instant."""
     return star.time_dimension(read_table(spark, source_dir, "food_orders"),
                                "timestamp").orderBy("fecha")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: products with a name and a readable price."""
     return star.product_dimension(read_table(spark, source_dir, "products"))
 
 
 def dim_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurant dimension: restaurants with a name and an address."""
     return star.restaurant_dimension(read_table(spark, source_dir, "restaurants"))
 
 
@@ -128,22 +145,27 @@ def _operational(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every NULL in a required column of the five operational tables."""
     return integrity.null_violations(_operational(spark, source_dir))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids carried by more than one row, per operational table."""
     return integrity.duplicate_keys(_operational(spark, source_dir))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose foreign key names no existing parent."""
     return integrity.orphan_rows(_operational(spark, source_dir))
 
 
 def domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status values outside the declared lists."""
     return integrity.domain_violations(_operational(spark, source_dir))
 
 
 def size_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text over its declared length and unreadable money or times."""
     return integrity.size_violations(_operational(spark, source_dir))
 
 
@@ -197,26 +219,31 @@ def _rows(spark: SparkSession, source_dir: str, name: str) -> int:
 
 
 def generate_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random restaurants, as many as the given table holds."""
     n = _rows(spark, source_dir, "restaurants")
     return generate.generate_restaurants(spark, n, GENERATION_SEED)
 
 
 def generate_menus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random menus on 50 restaurants, as many as the given table holds."""
     n = _rows(spark, source_dir, "menus")
     return generate.generate_menus(spark, n, 50, GENERATION_SEED)
 
 
 def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random products on 200 menus, as many as the given table holds."""
     n = _rows(spark, source_dir, "products")
     return generate.generate_products(spark, n, 200, GENERATION_SEED)
 
 
 def generate_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random reservations over 61 days, as many as the given table holds."""
     n = _rows(spark, source_dir, "reservations")
     return generate.generate_reservations(spark, n, 50, GENERATION_SEED)
 
 
 def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random orders on generated restaurants, menus and products, as many as the given table holds."""
     n = _rows(spark, source_dir, "food_orders")
     restaurants = generate.generate_restaurants(spark, 50, GENERATION_SEED)
     menus = generate.generate_menus(spark, 200, 50, GENERATION_SEED)
@@ -225,6 +252,7 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assign_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-draw each order's product among its restaurant's products."""
     t = read_operational(spark, source_dir, ["food_orders", "menus", "products"])
     return generate.assign_products(t["food_orders"], t["menus"], t["products"], GENERATION_SEED)
 
@@ -239,15 +267,18 @@ def backfill_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def random_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One product row drawn at random, repeatably."""
     return generate.random_rows(read_table(spark, source_dir, "products"), 1, GENERATION_SEED)
 
 
 def products_of_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on any menu of restaurant 1."""
     t = read_operational(spark, source_dir, ["menus", "products"])
     return generate.products_of(t["products"], t["menus"], 1)
 
 
 def menus_of_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Menus of restaurant 1."""
     return generate.menus_of(read_table(spark, source_dir, "menus"), 1)
 
 
@@ -362,6 +393,7 @@ def seed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- order versions, incremental merge and streaming -----------------------------------------
 
 def latest_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed current version of every order after the change feed, with its change count."""
     return versions.latest_order_versions(read_table(spark, source_dir, "food_orders"),
                                           read_order_updates(spark, source_dir))
 
