@@ -62,15 +62,25 @@ class OrderState:
         """The last committed version: its number, batch id and table folders.
 
         A commit folder counts once Spark has finished writing it (its
-        ``_SUCCESS`` marker exists); only that one folder is read.
+        ``_SUCCESS`` marker exists); only that one folder is read. Commit
+        folders are grouped in blocks of versions, and only the newest block
+        with a finished commit is listed, so finding the latest commit does
+        not slow down as batches accumulate.
         """
         commits = f"{self.root}/_commits"
-        done = sorted(n for n in files.child_names(self.spark, commits)
-                      if n.startswith("version=")
-                      and files.exists(self.spark, f"{commits}/{n}/_SUCCESS"))
-        if not done:
+        blocks = sorted((n for n in files.child_names(self.spark, commits)
+                         if n.startswith("block=")), reverse=True)
+        latest = None
+        for block in blocks:
+            done = sorted(n for n in files.child_names(self.spark, f"{commits}/{block}")
+                          if n.startswith("version=")
+                          and files.exists(self.spark, f"{commits}/{block}/{n}/_SUCCESS"))
+            if done:
+                latest = f"{commits}/{block}/{done[-1]}"
+                break
+        if latest is None:
             return None
-        rows = self.spark.read.schema(self._COMMIT_SCHEMA).json(f"{commits}/{done[-1]}").collect()
+        rows = self.spark.read.schema(self._COMMIT_SCHEMA).json(latest).collect()
         first = rows[0]  # one row per bucket, bounded by the bucket count
         return {
             "version": int(first["version"]),
@@ -80,6 +90,7 @@ class OrderState:
             "fact": {int(r["bucket"]): r["fact"] for r in rows if r["fact"]},
         }
 
+    COMMITS_PER_BLOCK = 1000
     _COMMIT_SCHEMA = ("version long, batch_id long, bucket int, history string, fact string, "
                       "monthly string")
 
@@ -88,7 +99,8 @@ class OrderState:
         rows = [(version, batch_id, k, history[k], fact.get(k), monthly)
                 for k in sorted(history)]
         (self.spark.createDataFrame(rows, self._COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
-         .json(f"{self.root}/_commits/version={version:012d}"))
+         .json(f"{self.root}/_commits/block={version // self.COMMITS_PER_BLOCK:09d}"
+               f"/version={version:012d}"))
 
     # -- reading --------------------------------------------------------------------
     def history(self) -> DataFrame:

@@ -114,3 +114,15 @@ def test_continuous_query_starts_and_stops(spark, sf0001, scratch_dir):
     q.processAllAvailable()
     q.stop()
     assert_same_rows(state.monthly(), duck_rows(versions.CURRENT_MONTHLY_SALES_SQL, sf0001))
+
+
+def test_latest_commit_across_blocks(spark, sf0001, scratch_dir):
+    state = OrderState(spark, f"{scratch_dir}/blocks", buckets=2)
+    state.COMMITS_PER_BLOCK = 2
+    state.initialise(spark.read.parquet(f"{sf0001}/food_orders.parquet"))
+    changes = spark.read.parquet(f"{sf0001}/order_updates.parquet")
+    for batch in range(3):
+        state.apply(changes, batch)
+    c = state.latest_commit()
+    assert (c["version"], c["batch_id"]) == (3, 2)
+    assert_same_rows(state.monthly(), duck_rows(versions.CURRENT_MONTHLY_SALES_SQL, sf0001))
