@@ -38,8 +38,14 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(checked_broadcast(small, max_rows), on, how)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Fewer input partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def drop_exact_repeats(df: DataFrame, key: str = "id",
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       max_rows: int = BROADCAST_MAX_ROWS,
+                       keep_small: bool = False) -> DataFrame:
     """``df.distinct()`` that shuffles only ``key`` when repeats are few.
 
     Rows whose key occurs once cannot be repeats, so only the key column is
@@ -55,9 +61,11 @@ def drop_exact_repeats(df: DataFrame, key: str = "id",
     shuffle: moving it whole is cheap, every repeat of a row lands in the same
     partition, and the work after the shuffle spreads over every core (a
     map-side aggregation would reduce nothing when keys are nearly unique).
+    With ``keep_small`` a small input is returned as it is, for callers whose
+    next shuffle removes repeats anyway.
     """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        return df.repartition(key).distinct()
+    if is_small(df):
+        return df if keep_small else df.repartition(key).distinct()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     repeated = materialise(counts.where(F.col("_copies") > 1).select(key))
     if repeated.count() > max_rows:

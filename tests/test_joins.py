@@ -43,3 +43,8 @@ def test_checked_broadcast_only_when_small(spark):
     assert plan_small.count() == 10 and plan_big.count() == 100
     assert "broadcast" in plan_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plan_big._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_keep_small_returns_small_input(spark):
+    df = _with_repeats(spark, 1)
+    assert joins.drop_exact_repeats(df, "id", keep_small=True) is df

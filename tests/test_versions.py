@@ -126,3 +126,15 @@ def test_latest_commit_across_blocks(spark, sf0001, scratch_dir):
     c = state.latest_commit()
     assert (c["version"], c["batch_id"]) == (3, 2)
     assert_same_rows(state.monthly(), duck_rows(versions.CURRENT_MONTHLY_SALES_SQL, sf0001))
+
+
+def test_state_from_large_input_with_many_copies(spark, sf0001, scratch_dir):
+    """Many copies of orders, spread over many partitions, count once."""
+    orders = spark.read.parquet(f"{sf0001}/food_orders.parquet")
+    copies = orders.unionByName(orders).unionByName(orders.where("id % 2 = 0")).repartition(
+        3 * spark.sparkContext.defaultParallelism)
+    state = OrderState(spark, f"{scratch_dir}/copies", buckets=4)
+    state.initialise(copies)
+    state.apply(spark.read.parquet(f"{sf0001}/order_updates.parquet"), 0)
+    assert_same_rows(state.monthly(), duck_rows(versions.CURRENT_MONTHLY_SALES_SQL, sf0001))
+    assert_same_rows(incremental.current_fact(state), duck_rows(versions.CURRENT_FACT_SQL, sf0001))
