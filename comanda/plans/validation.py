@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,20 +38,28 @@ def validate_and_quarantine(tables: dict[str, DataFrame], out_dir: str,
     so the rules run once.
     """
     spark = next(iter(tables.values())).sparkSession
-    clean, quarantine, parts = {}, {}, []
-    for name, df in integrity.flag_rows(tables, dedupe_first).items():
+    prepared = integrity.prepare(tables, dedupe_first)
+
+    def check(name: str) -> tuple[DataFrame, DataFrame]:
         path = f"{out_dir}/{name}"
-        checked = (df.withColumnRenamed("_failures", "failed_rules")
+        flagged = integrity.flag_table(name, prepared)
+        checked = (flagged.withColumnRenamed("_failures", "failed_rules")
                    .withColumn("outcome", F.when(F.size("failed_rules") > 0,
                                                  F.lit("quarantine")).otherwise(F.lit("clean"))))
         checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
         schema = checked.drop("outcome").schema
-        quarantine[name] = _read_or_empty(spark, f"{path}/outcome=quarantine", schema)
-        clean[name] = _read_or_empty(spark, f"{path}/outcome=clean", schema).drop("failed_rules")
-        parts.append(quarantine[name]
-                     .select(F.lit(name).alias("table_name"), "id",
-                             F.explode("failed_rules").alias("f"))
-                     .select("table_name", F.col("f.rule").alias("rule"),
-                             F.col("f.column_name").alias("column_name"), "id"))
+        return (_read_or_empty(spark, f"{path}/outcome=quarantine", schema),
+                _read_or_empty(spark, f"{path}/outcome=clean", schema).drop("failed_rules"))
+
+    # The tables are independent: their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+        results = dict(zip(prepared, pool.map(check, list(prepared))))
+    quarantine = {n: r[0] for n, r in results.items()}
+    clean = {n: r[1] for n, r in results.items()}
+    parts = [quarantine[name]
+             .select(F.lit(name).alias("table_name"), "id", F.explode("failed_rules").alias("f"))
+             .select("table_name", F.col("f.rule").alias("rule"),
+                     F.col("f.column_name").alias("column_name"), "id")
+             for name in prepared]
     violations = reduce(lambda a, b: a.unionByName(b), parts).distinct()
     return ValidationResult(violations, clean, quarantine)

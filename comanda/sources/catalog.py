@@ -9,6 +9,8 @@ forms agree.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda import schemas
@@ -40,11 +42,17 @@ def star_columns(spark: SparkSession, db: str) -> DataFrame:
 
 
 def save_star(star: dict[str, DataFrame], db: str) -> None:
-    """Replace data and schema of the star tables (Parquet)."""
-    for table in schemas.STAR_TABLES:
+    """Replace data and schema of the star tables (Parquet).
+
+    The four writes are independent, so their jobs are submitted side by side.
+    """
+    def save(table: str) -> None:
         (star[table].write.mode("overwrite").format("parquet")
          .saveAsTable(f"{db}.{table}"))
 
+    with ThreadPoolExecutor(max_workers=len(schemas.STAR_TABLES)) as pool:
+        list(pool.map(save, schemas.STAR_TABLES))
+
 
 def _money(col: str) -> str:
     return f"SUM(CAST({col} AS DECIMAL(38,2)))"

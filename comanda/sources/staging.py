@@ -10,6 +10,8 @@ empty field as NULL), so the options below are spelled out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comanda import schemas
@@ -50,11 +52,14 @@ def stage_table(df: DataFrame, path: str) -> None:
 
 
 def stage_tables(tables: dict[str, DataFrame], staging_dir: str) -> dict[str, str]:
-    """Write every table to ``<staging_dir>/<name>``; returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{staging_dir}/{name}"
-        stage_table(df, paths[name])
+    """Write every table to ``<staging_dir>/<name>``; returns the paths.
+
+    The tables are independent, so their writes run side by side; a failed
+    write raises once the others have finished.
+    """
+    paths = {name: f"{staging_dir}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(lambda name: stage_table(tables[name], paths[name]), list(tables)))
     return paths
 
 
