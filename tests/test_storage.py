@@ -177,3 +177,15 @@ def test_star_from_text_matches_star_from_typed(spark, sf0001):
     b = warehouse.star_from_staged({n: as_text(df) for n, df in raw.items()}, "date")
     for t in schemas.STAR_TABLES:
         assert sorted(map(tuple, a[t].collect())) == sorted(map(tuple, b[t].collect())), t
+
+
+def test_single_file_export_keeps_report_order(spark, sf001, scratch_dir):
+    report = jobs.sales_by_product(spark, sf001)
+    catalog.export_report(report, f"{scratch_dir}/by_product", single_file=True)
+    files = glob.glob(f"{scratch_dir}/by_product/*.csv")
+    assert len(files) == 1
+    import csv
+    with open(files[0], encoding="utf-8", newline="") as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["nombre", "total_ventas", "num_pedidos"]
+    assert [r[0] for r in rows[1:]] == [r.nombre for r in report.collect()]
