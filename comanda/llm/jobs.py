@@ -5,7 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comanda.llm import fertility, language, quality, toxicity
+from comanda.llm import (
+    decontaminate,
+    fertility,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    shards,
+    toxicity,
+    urls,
+)
+from comanda.llm.store import stored
+from comanda.llm.words import word_count
+
+# Sites and languages the crawl keeps out, and the exceptions: host, path, verdict.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,3 +78,53 @@ def fertility_rules(spark: SparkSession, source_dir: str) -> DataFrame:
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         "base_failed", "kept", *(F.col(f"fertility.{c}") for c in (
             "script", "chars_per_token", "partial_share", "token_entropy")))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that the mix of all sources takes of every document."""
+    rows = stored(_table(spark, source_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        word_count(F.col("text")).alias("size")), "document-sizes")
+    return rows.drop("source").join(mixing.mix_rows(rows.drop("doc_id")), "row").select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard of every document, none over 64 MiB of text."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return shards.assign_shards(documents).select(
+        "doc_id", "shard", "shard_bytes", F.octet_length("text").alias("n_bytes"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the words that agree."""
+    return decontaminate.find_leaks(_table(spark, source_dir, "documents"),
+                                    _table(spark, source_dir, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", *(of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the URL rules let every page in."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, source_dir, "pages"), rules)
