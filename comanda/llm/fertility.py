@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comanda.llm.store import wide_rows
+
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Published split pattern of the byte-level vocabularies.
@@ -159,7 +161,7 @@ def measure_fertility(documents: DataFrame, vocabulary: str | None = None) -> Da
                 "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "script", "chars_per_token", "partial_share", "token_entropy"])
 
-    return documents.withColumn("fertility", measure("text"))
+    return wide_rows(documents).withColumn("fertility", measure("text"))
 
 
 def fertility_verdict(measured: DataFrame, bands=BANDS) -> DataFrame:

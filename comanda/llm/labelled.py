@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.store import stored
+from comanda.llm.store import stored, wide_rows
 
 _HASH_SPACE = 1_000_000
 
@@ -37,6 +37,6 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str,
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
              .groupBy("doc_id").agg(F.max(label).alias("label")))
     chosen = stored(thinned(known, "label", "doc_id", per_class), "labels")
-    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    texts = wide_rows(documents).select("doc_id", "text").where(F.col("text").isNotNull())
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
     return stored(sample.dropDuplicates(["text", "label"]), "labelled-texts")

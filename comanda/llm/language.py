@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.llm.labelled import thinned
-from comanda.llm.store import stored
+from comanda.llm.store import stored, wide_rows
 
 # Families of common languages; a language that is not listed is its own family.
 FAMILIES = {
@@ -144,7 +144,7 @@ def fit_language(documents: DataFrame, lang: str = "lang", families=FAMILIES,
     Rows without text or language are not learned from. Without any labelled
     text every prediction is ``und``.
     """
-    labelled = (documents.where(F.col("text").isNotNull() & F.col(lang).isNotNull())
+    labelled = (wide_rows(documents).where(F.col("text").isNotNull() & F.col(lang).isNotNull())
                 .select("doc_id", "text", F.col(lang).alias("label")))
     sample = stored(thinned(labelled, "label", "doc_id", per_language)
                     .select("text", "label").dropDuplicates(), "language-texts")

@@ -28,18 +28,21 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from comanda.llm.components import connected_components
-from comanda.llm.store import stored
+from comanda.llm.store import stored, wide_rows
 from comanda.operators.joins import checked_broadcast
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 
 # Texts sampled to learn which shingles are common, and how many must hold one.
-COMMON_SAMPLE = 8_000
-COMMON_FROM = 8
+COMMON_SAMPLE = 16_000
+COMMON_FROM = 5
 
 _SMALLEST_BAND = 6
 
+# 64-bit words of the brief sketch that blocks carry; no sketch is narrower.
+_BRIEF_WORDS = (16 << _SMALLEST_BAND) // 64
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -69,35 +72,48 @@ def size_band(size: int) -> int:
     return max(_SMALLEST_BAND, (max(size, 1).bit_length() - 1) // 2 * 2)
 
 
-def block_keys(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Keys of the blocks that a set offers, over its band and perhaps the next."""
-    size, keys = len(hashes), []
+def block_keys(hashes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the blocks that a set offers, over its band and perhaps the next.
+
+    The second array holds keys of common shingles that the set offers only to
+    sets made of little else. Two similar sets that each have over a seventh of
+    their size in blocks of one rarer shingle agree in such a block, too.
+    """
+    size, keys, idle = len(hashes), [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for band in sorted({size_band(size), size_band(size * 100 // SIMILAR_PERCENT)}) if size else ():
-        block = hashes >> np.uint64(63 - band)
+        block = hashes >> np.uint64(61 - band)  # two to eight blocks per shingle
         first = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         content = np.bitwise_xor.reduceat(_mix(hashes), first)
         key = _mix(content ^ _mix(block[first] * np.uint64(64) + np.uint64(band)))
         spot = np.searchsorted(common, hashes)
         known = np.zeros(size, bool) if not len(common) else common[np.minimum(spot, len(common) - 1)] == hashes
         late = np.logical_and.reduceat(known, first)
-        keys.append(key[np.lexsort((key, late))][:size // 3 + 1])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        offered = np.lexsort((key, late))[:size // 3 + 1]
+        rare = ~late & (np.diff(np.r_[first, size]) == 1)
+        spared = late[offered] & (7 * rare.sum() > size)
+        keys.append(key[offered[~spared]])
+        idle.append(key[offered[spared]])
+    return np.concatenate(keys), np.concatenate(idle)
 
 
 def parity_sketch(hashes: np.ndarray) -> bytes:
     """One bit flipped per shingle, in a sketch sized by the set's band."""
-    width = 8 << size_band(len(hashes))
+    width = 16 << size_band(len(hashes))
     bits = np.bincount((_mix(hashes + np.uint64(1)) % np.uint64(width)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def _folded(sketch: np.ndarray, width: int) -> np.ndarray:
+    """The narrower sketch that the same set would have in ``width`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, width), axis=0)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """Lower bound for the symmetric difference of two sets, from their sketches."""
     x, y = (np.frombuffer(s, dtype=np.uint8) for s in (a, b))
     if len(x) < len(y):
         x, y = y, x
-    x = np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0)  # fold the wider sketch
-    return int(np.bitwise_count(x ^ y).sum())
+    return int(np.bitwise_count(_folded(x, len(y)) ^ y).sum())
 
 
 def _common_shingles(documents: DataFrame) -> np.ndarray:
@@ -121,14 +137,16 @@ def _described(documents: DataFrame) -> DataFrame:
     """Size, fingerprint, sketch and block keys of every document's set."""
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents))
 
-    @F.pandas_udf("n long, print binary, sketch binary, keys array<long>")
+    @F.pandas_udf("n long, print binary, sketch binary, brief array<long>, keys array<long>, idle array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             hashes = shingle_set(text)
-            out.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), parity_sketch(hashes),
-                        block_keys(hashes, common.value).view(np.int64)))
-        return pd.DataFrame(out, columns=["n", "print", "sketch", "keys"])
+            sketch = parity_sketch(hashes)
+            brief = _folded(np.frombuffer(sketch, dtype=np.int64), _BRIEF_WORDS)
+            out.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch, brief,
+                        *(k.view(np.int64) for k in block_keys(hashes, common.value))))
+        return pd.DataFrame(out, columns=["n", "print", "sketch", "brief", "keys", "idle"])
 
     return stored(documents.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"),
                   "shingle-sets")
@@ -145,8 +163,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Dat
 
     # similar: 100 * common >= p * union, with difference = union - common
     p = SIMILAR_PERCENT
-    near = pairs.join(left, "a").join(right, "b").where(
-        (100 * F.least("n_a", "n_b") >= p * F.greatest("n_a", "n_b")))
+    near = pairs.join(left, "a").join(right, "b")
     near = stored(near.where((100 + p) * difference("s_a", "s_b") <= (100 - p) * (F.col("n_a") + F.col("n_b")))
                   .select("a", "b", "n_a", "n_b"), "near-pairs")
 
@@ -172,7 +189,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     to. Texts without a word, and NULL, are similar to nothing. Rows that share
     a doc_id are expected to share their text.
     """
-    documents = documents.select("doc_id", "text")
+    documents = wide_rows(documents.select("doc_id", "text"))
     described = _described(documents)
     filled = described.where("n > 0 and doc_id is not null")
     entries = stored(filled.groupBy("print").agg(F.min("doc_id").alias("entry")), "equal-sets")
@@ -182,13 +199,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     # Blocks that two or more entries share, each with its entries in order.
     order = W.partitionBy("key").orderBy("entry")
+    offered = (single.select(F.explode("keys").alias("key"), "doc_id", "n", F.lit(False).alias("idle"))
+               .unionByName(single.select(F.explode("idle").alias("key"), "doc_id", "n", F.lit(True).alias("idle"))))
     shared = stored(
-        single.select(F.explode("keys").alias("key"), F.col("doc_id").alias("entry"))
-        .select("key", "entry", F.row_number().over(order).alias("place"),
+        offered.select("key", F.col("doc_id").alias("entry"), F.col("n").cast("int"), "idle")
+        .select("key", "entry", "n", "idle", F.row_number().over(order).alias("place"),
                 F.lag("entry").over(order).alias("before"), F.lead("entry").over(order).alias("after"))
         .where("before is not null or after is not null").drop("before", "after"), "shared-blocks")
 
     sketches = described.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"])
+    briefs = described.select(F.col("doc_id").alias("entry"), "brief").dropDuplicates(["entry"])
+    apart = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("hub_brief")[i])) for i in range(_BRIEF_WORDS))
     links, groups, start, width = None, None, 1, 1
     while True:
         state = shared if groups is None else (
@@ -198,13 +219,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         if groups is not None:  # blocks whose entries are not all connected, and have more to compare
             open_ = state.groupBy("key").agg(
                 F.min("component").alias("low"), F.max("component").alias("high"),
-                F.max("place").alias("last")).where(f"low != high and last > {start}").select("key")
-            state = stored(state.join(open_, "key", "left_semi"), "open-blocks")
+                F.max("place").alias("last"), F.min("idle").alias("idle")).where(
+                f"low != high and last > {start} and not idle").select("key")
+            state = stored(state.join(open_, "key", "left_semi").join(briefs, "entry"), "open-blocks")
             if state.isEmpty():
                 break
         hubs = state.where(f"place >= {start} and place < {start + width}").select(
-            "key", F.col("entry").alias("a"), F.col("place").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = (state.join(hubs, "key").where("place > hub and component != hub_component")
+            "key", *([] if groups is None else [F.col("brief").alias("hub_brief")]), F.col("entry").alias("a"), F.col("n").alias("hub_n"), F.col("idle").alias("hub_idle"), F.col("place").alias("hub"), F.col("component").alias("hub_component"))
+        possible = F.lit(True) if groups is None else (
+            (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n")))
+        pairs = (state.join(hubs, "key").where(possible).where("place > hub and component != hub_component and not (idle and hub_idle)")
+                 .where(100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
                  .select("a", F.col("entry").alias("b")).distinct())
         found = stored(_similar(pairs, sketches, documents), "similar-pairs")
         links = found if links is None else links.unionByName(found)

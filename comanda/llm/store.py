@@ -16,3 +16,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def wide_rows(df: DataFrame, batch: int = 1_000) -> DataFrame:
+    """``df``, with the session set to hand Python functions at most ``batch`` rows at once.
+
+    Texts are wide: the usual 10,000 rows per batch would fill an executor's
+    memory beside its heap. A smaller setting is left as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= batch:
+        conf.set(setting, str(batch))
+    return df
