@@ -61,9 +61,9 @@ def cast_columns(df: DataFrame, types: dict[str, str | T.DataType],
     return df.withColumns(exprs) if exprs else df
 
 
-def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename columns: ``{new_name: source_column}``, in that order."""
-    return df.select([F.col(src).alias(new) for new, src in mapping.items()])
+def with_absent(df: DataFrame, columns) -> DataFrame:
+    """``df`` with every one of ``columns`` that it lacks as NULL text."""
+    return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

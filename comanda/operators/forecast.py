@@ -27,13 +27,17 @@ from comanda.operators.joins import materialise
 
 SUM_TYPE = T.DecimalType(38, 2)
 
+# Restaurants that must have sales in a month for the history to reach it.
+MIN_ACTIVE_SHARE = 0.05
+
 
 def monthly_history(fact: DataFrame, last_month: int | None = None) -> DataFrame:
     """(restaurante_id, t, ventas) with zero-sales months filled in.
 
     ``t`` counts months (year * 12 + month - 1). The history of each
     restaurant runs from its first month with orders to ``last_month`` (by
-    default the last month present in the data).
+    default the last month in which at least ``MIN_ACTIVE_SHARE`` of all
+    restaurants sold something, so a stray date in the future does not move it).
     """
     m = (fact.groupBy("restaurante_id",
                       (F.year("fecha") * 12 + F.month("fecha") - 1).alias("t"))
@@ -41,7 +45,9 @@ def monthly_history(fact: DataFrame, last_month: int | None = None) -> DataFrame
     # One row per restaurant and month: stored once, read by every later step.
     m = materialise(m)
     if last_month is None:
-        last_month = m.agg(F.max("t")).first()[0]
+        active = m.select("restaurante_id").distinct().count() * MIN_ACTIVE_SHARE
+        last_month = (m.groupBy("t").agg(F.countDistinct("restaurante_id").alias("n"))
+                      .where(F.col("n") >= active).agg(F.max("t")).first()[0])
     m = m.where(F.col("t") <= F.lit(last_month))
     spans = m.groupBy("restaurante_id").agg(F.min("t").alias("_first"))
     grid = spans.select("restaurante_id",

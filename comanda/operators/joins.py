@@ -30,49 +30,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """``df`` marked for broadcast if it has at most ``max_rows`` rows."""
     df = materialise(df)
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact-sized table with a side that is normally small."""
-    return big.join(checked_broadcast(small, max_rows), on, how)
-
-
-def is_small(df: DataFrame) -> bool:
-    """Fewer input partitions than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def drop_exact_repeats(df: DataFrame, key: str = "id",
-                       max_rows: int = BROADCAST_MAX_ROWS,
-                       keep_small: bool = False) -> DataFrame:
-    """``df.distinct()`` that shuffles only ``key`` when repeats are few.
-
-    Rows whose key occurs once cannot be repeats, so only the key column is
-    counted (one shuffle of fixed-width keys, partially aggregated map-side).
-    The keys seen twice or more - normally a small share - are broadcast after
-    their size is checked; rows carrying them (and rows without a key) are
-    de-duplicated on the whole row, and all other rows pass through without
-    any shuffle. When too many keys repeat, a plain distinct runs instead.
-    The result is the same as ``distinct()`` whatever the data.
-
-    A small input - fewer scan partitions than the cluster has cores - is
-    instead hash-partitioned by ``key`` and de-duplicated after that one
-    shuffle: moving it whole is cheap, every repeat of a row lands in the same
-    partition, and the work after the shuffle spreads over every core (a
-    map-side aggregation would reduce nothing when keys are nearly unique).
-    With ``keep_small`` a small input is returned as it is, for callers whose
-    next shuffle removes repeats anyway.
-    """
-    if is_small(df):
-        return df if keep_small else df.repartition(key).distinct()
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = materialise(counts.where(F.col("_copies") > 1).select(key))
-    if repeated.count() > max_rows:
-        return df.distinct()
-    repeated = F.broadcast(repeated)
-    keyed = df.where(F.col(key).isNotNull())
-    singles = keyed.join(repeated, key, "left_anti")
-    repeats = (keyed.join(repeated, key, "left_semi")
-               .unionByName(df.where(F.col(key).isNull())).distinct())
-    return singles.unionByName(repeats)

@@ -46,11 +46,6 @@ def chronological(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*keys)
 
 
-def ranked(df: DataFrame, measure: str, *keys: str) -> DataFrame:
-    """A global descending sort on a measure; ties broken by the group keys."""
-    return df.orderBy(F.desc(measure), *[F.asc(k) for k in keys])
-
-
 def sales_by_month(fact: DataFrame) -> DataFrame:
     """Consumption trend: (anio, mes, total_ventas, num_pedidos) by anio, mes.
 

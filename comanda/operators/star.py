@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.operators.cleaning import cast_columns, drop_incomplete
-from comanda.operators.joins import drop_exact_repeats
+from comanda.operators.cleaning import cast_columns, drop_incomplete, with_absent
 from comanda.schemas import MONEY
 
 GRAINS = ("date", "timestamp")
@@ -69,12 +68,14 @@ def order_facts(food_orders: DataFrame, grain: str = "date",
     Complete rows only, exact repeats once. The projection comes first, so
     nulls in unused columns (status, pickup) never drop an order; orders whose
     product or restaurant is unknown stay. Repeats are removed on the stored
-    values before anything is parsed, shuffling only order ids unless many
-    ids repeat (:func:`comanda.operators.joins.drop_exact_repeats`).
+    values before anything is parsed. With ``skip_missing`` an absent column to
+    cast counts as all NULL, which leaves no complete order.
     """
-    raw = food_orders.select(*[c for c in FACT_SOURCE_COLUMNS if c in food_orders.columns])
     types = _order_types(grain)
-    typed = cast_columns(drop_exact_repeats(raw, "id"), types, skip_missing=skip_missing)
+    if skip_missing:
+        food_orders = with_absent(food_orders, types)
+    raw = food_orders.select(*[c for c in FACT_SOURCE_COLUMNS if c in food_orders.columns])
+    typed = cast_columns(raw.distinct(), types, skip_missing=skip_missing)
     fact = typed.select(
         F.col("id").alias("pedido_id"),
         F.col("user_id"),
@@ -93,7 +94,7 @@ def time_dimension(food_orders: DataFrame, grain: str = "date") -> DataFrame:
     Distinct texts are read once each; texts naming the same date (or instant)
     give one row.
     """
-    texts = food_orders.select("order_date").distinct()
+    texts = with_absent(food_orders, ["order_date"]).select("order_date").distinct()
     typed = cast_columns(texts, {"order_date": _order_types(grain)["order_date"]})
     times = typed.select(F.col("order_date").alias("fecha")).dropna().distinct()
     return times.select(
@@ -108,9 +109,9 @@ def product_dimension(products: DataFrame) -> DataFrame:
     """``dim_producto``: products with id, name, readable price and menu.
 
     A product id stored twice gives two rows; names keep case, blanks and
-    accent form.
+    accent form. Without a price column no product is complete.
     """
-    typed = cast_columns(products, {"price": MONEY}, skip_missing=True)
+    typed = cast_columns(with_absent(products, {"price": MONEY}), {"price": MONEY})
     dim = typed.select(
         F.col("id").alias("producto_id"),
         F.col("name").alias("nombre"),

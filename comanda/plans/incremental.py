@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comanda.operators import star
 from comanda.sources import catalog
 from comanda.streaming.state import OrderState
-from comanda.streaming.upsert import change_stream, run_until_caught_up
+from comanda.streaming.upsert import run_until_caught_up, table_stream
 
 FACT_DDL = ("pedido_id bigint, user_id string, restaurante_id bigint, producto_id bigint, "
             "fecha date, total decimal(10,2), bucket int")
@@ -57,13 +57,15 @@ def publish_state(spark: SparkSession, state: OrderState, db: str,
     catalog.register_views(spark, db)
 
 
-def merge_changes(spark: SparkSession, orders: DataFrame, changes_folder: str,
-                  state_root: str, file_pattern: str | None = None,
-                  buckets: int = 32) -> OrderState:
-    """Create the state from ``orders`` on the first run, then apply new change files."""
+def merge_changes(spark: SparkSession, orders: DataFrame, changes_path: str,
+                  state_root: str, buckets: int = 32) -> OrderState:
+    """Create the state from ``orders`` on the first run, then apply new change files.
+
+    ``changes_path`` is one Parquet file or a folder of them.
+    """
     state = OrderState(spark, state_root, buckets)
     state.initialise(orders)
-    run_until_caught_up(state, change_stream(spark, changes_folder, file_pattern),
+    run_until_caught_up(state, table_stream(spark, changes_path),
                         f"{state_root}/_progress")
     return state
 

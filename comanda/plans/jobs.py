@@ -24,7 +24,7 @@ from comanda.sources.staging import read_staged_tables, stage_tables
 from comanda.sources.store import ParquetStore
 from comanda.sources.tables import as_text, read_operational, read_order_updates, read_table
 from comanda.streaming.state import OrderState
-from comanda.streaming.upsert import change_stream, run_until_caught_up
+from comanda.streaming.upsert import table_stream, run_until_caught_up
 
 
 def _fact(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
@@ -402,8 +402,8 @@ def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the change feed into the stored history and fact, refresh the views."""
     root = fresh_dir(spark, "incremental-merge")
     t = read_operational(spark, source_dir, ["restaurants", "products", "food_orders"])
-    state = incremental.merge_changes(spark, t["food_orders"], source_dir, root,
-                                      file_pattern="order_updates.parquet")
+    state = incremental.merge_changes(spark, t["food_orders"],
+                                      f"{source_dir}/order_updates.parquet", root)
     incremental.publish_state(spark, state, _job_db("incremental"), t["products"],
                               t["restaurants"])
     return incremental.current_fact(state)
@@ -413,7 +413,7 @@ def _streamed_state(spark: SparkSession, source_dir: str, purpose: str) -> Order
     root = fresh_dir(spark, purpose)
     state = OrderState(spark, root)
     state.initialise(read_table(spark, source_dir, "food_orders"))
-    stream = change_stream(spark, source_dir, "order_updates.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, f"{source_dir}/order_updates.parquet", max_files_per_trigger=1_000)
     run_until_caught_up(state, stream, f"{root}/_checkpoint")
     return state
 

@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # getCheckpointDir returns a per-application subfolder; use its parent.
         return os.path.dirname(current.rstrip("/"))
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not configured:
         configured = tempfile.mkdtemp(prefix="comanda-checkpoints-")
     sc.setCheckpointDir(configured)

@@ -151,8 +151,3 @@ DECLARED_STAR = {
                      ("fecha", "date"), ("total", "double")],
 }
 STAR_TABLES = list(DECLARED_STAR)
-
-
-def text_schema(schema: T.StructType) -> T.StructType:
-    """The same columns, every one as text: how staged CSV files are read."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])

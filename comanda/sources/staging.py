@@ -46,9 +46,13 @@ READ_OPTIONS = {
 }
 
 
-def stage_table(df: DataFrame, path: str) -> None:
+# A file with line breaks inside values is read by one task, so files stay short.
+ROWS_PER_FILE = 500_000
+
+
+def stage_table(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write one table as a CSV folder with header, replacing the last dump."""
-    as_text(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    as_text(df).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).options(**WRITE_OPTIONS).csv(path)
 
 
 def stage_tables(tables: dict[str, DataFrame], staging_dir: str) -> dict[str, str]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.operators import versions
-from comanda.operators.joins import checked_broadcast, drop_exact_repeats, materialise
+from comanda.operators.joins import checked_broadcast, materialise
 from comanda.sources import files
 
 SUM_TYPE = T.DecimalType(38, 2)
@@ -48,12 +48,10 @@ class OrderState:
 
         The shuffle by bucket both groups each id (the bucket is a function of
         the id) and lays the rows out so that each bucket is written by one
-        task, as one file per table. On large inputs exact repeated rows are
-        removed first, shuffling only ids, so copies of one order - however
-        many - never pile up in one bucket's task.
+        task, as one file per table. Exact repeated rows are removed first, so
+        copies of one order - however many - never pile up in one bucket's task.
         """
-        candidates = drop_exact_repeats(candidates, "id", keep_small=True)
-        by_bucket = candidates.withColumn("bucket", self._bucket()).repartition(
+        by_bucket = candidates.distinct().withColumn("bucket", self._bucket()).repartition(
             self.buckets, "bucket")
         return versions.latest(by_bucket, keys=("bucket", "id")).drop("_is_change")
 

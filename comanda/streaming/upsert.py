@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comanda import schemas
+from comanda.sources.files import is_folder
 from comanda.streaming.state import OrderState
 
 
@@ -34,6 +35,15 @@ def change_stream(spark: SparkSession, folder: str, file_pattern: str | None = N
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the change table at ``path``: one Parquet file, or a folder of them."""
+    if is_folder(spark, path):
+        return change_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rpartition("/")
+    return change_stream(spark, folder, name, max_files_per_trigger)
+
+
 def start_upsert(state: OrderState, changes: DataFrame, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
                  query_name: str | None = None) -> StreamingQuery:

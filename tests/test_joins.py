@@ -1,40 +1,10 @@
-"""Repeat removal and checked broadcasts give the same rows as their plain forms."""
+"""Checked broadcasts give the same rows as plain joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from comanda.operators import joins
 
 
-def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
-
-
-def _with_repeats(spark, partitions):
-    base = spark.range(0, 3000, numPartitions=partitions).select(
-        F.when(F.col("id") % 500 == 0, F.lit(None)).otherwise(F.col("id") % 2000).alias("id"),
-        (F.col("id") % 7).cast("string").alias("v"))
-    # Repeated ids: some exact copies, some with different values.
-    return base.unionByName(base.where(F.col("id") % 3 == 0))
-
-
-def test_large_input_path_equals_distinct(spark):
-    df = _with_repeats(spark, 3 * spark.sparkContext.defaultParallelism)
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert _rows(joins.drop_exact_repeats(df, "id")) == _rows(df.distinct())
-
-
-def test_small_input_path_equals_distinct(spark):
-    df = _with_repeats(spark, 1)
-    assert _rows(joins.drop_exact_repeats(df, "id")) == _rows(df.distinct())
-
-
-def test_too_many_repeats_falls_back(spark):
-    df = _with_repeats(spark, 3 * spark.sparkContext.defaultParallelism)
-    assert _rows(joins.drop_exact_repeats(df, "id", max_rows=0)) == _rows(df.distinct())
-
-
 def test_checked_broadcast_only_when_small(spark):
     small = spark.range(10)
     big = spark.range(100)
@@ -43,8 +13,3 @@ def test_checked_broadcast_only_when_small(spark):
     assert plan_small.count() == 10 and plan_big.count() == 100
     assert "broadcast" in plan_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plan_big._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_keep_small_returns_small_input(spark):
-    df = _with_repeats(spark, 1)
-    assert joins.drop_exact_repeats(df, "id", keep_small=True) is df
