@@ -1,6 +1,6 @@
 """Toxicity scores from a counterfactually regularised classifier.
 
-A logistic model over the words present in a text is fitted on labelled
+A logistic model over the words and word beginnings in a text is fitted on labelled
 documents. Plain training lets a group's name ("women", "muslims") pick up
 toxic weight because insults often come with one. Here each labelled sentence
 that names a group is paired with the same sentence naming another group, and
@@ -42,22 +42,34 @@ IDENTITY_TERMS = (
 SAMPLE_PER_CLASS = 8_000
 MAX_FEATURES = 4_096
 MIN_TEXTS_PER_FEATURE = 3
+
+# Chi-squared that chance reaches in about one of 10,000 words.
+MIN_GAIN = 15.0
+
+# Letters of a word's beginning, which inflected and compound words share.
+STEM_LETTERS = 4
+
 TOXIC_FROM = 0.7
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
+def word_features(words) -> set[str]:
+    """The words themselves and their beginnings, marked by a star."""
+    return {*words, *(w[:STEM_LETTERS] + "*" for w in words)}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each known word, and the score's offset."""
+    """Weight of each known word or beginning, and the score's offset."""
 
     weights: dict[str, float]
     bias: float
 
     def score(self, text: str | None) -> float:
         """Probability of toxicity, 0 to 1; NULL scores as an empty text."""
-        found = self.weights.keys() & set(_LETTERS.findall((text or "").lower()))
+        found = self.weights.keys() & word_features(set(_LETTERS.findall((text or "").lower())))
         z = self.bias + sum(self.weights[w] for w in sorted(found))
         return float(1.0 / (1.0 + np.exp(-np.clip(z, -40.0, 40.0))))
 
@@ -80,14 +92,15 @@ def _telling_words(sample: DataFrame, terms: list[str], max_features: int) -> li
     """Words whose presence depends most on the label (chi-squared), and the group terms."""
     totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("t")).first()
     n, toxic = float(totals["n"]), float(totals["t"])
-    words = (sample.select("label", F.explode(F.array_distinct(
-        F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-        .where("word != ''").groupBy("word")
+    present = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), "")
+    starts = F.transform(present, lambda w: F.concat(F.substring(w, 1, STEM_LETTERS), F.lit("*")))
+    words = (sample.select("label", F.explode(F.array_distinct(F.concat(present, starts))).alias("word"))
+        .groupBy("word")
         .agg(F.count("*").cast("double").alias("seen"), F.sum("label").cast("double").alias("hits")))
     expected = F.col("seen") * toxic / max(n, 1.0)
     spread = expected * (1 - F.col("seen") / (n + 1.0)) * (1 - toxic / (n + 1.0)) + 1e-9
     ranked = (words.where((F.col("seen") >= MIN_TEXTS_PER_FEATURE) & ~F.col("word").isin(terms))
-              .withColumn("gain", F.pow(F.col("hits") - expected, 2) / spread)
+              .withColumn("gain", F.pow(F.col("hits") - expected, 2) / spread).where(F.col("gain") >= MIN_GAIN)
               .orderBy(F.desc("gain"), "word").limit(max_features).select("word"))
     named = words.where(F.col("word").isin(terms)).select("word")
     return sorted(r["word"] for r in ranked.unionByName(named).collect())
@@ -143,8 +156,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
             return sorted(number[w] for w in number.keys() & words)
         out = []
         for text in texts:
-            pairs = [(known(a - b), known(b - a)) for a, b in swapped_sentences(text, swaps)]
-            out.append((known(set(_LETTERS.findall(text.lower()))),
+            swapped = [(word_features(a), word_features(b)) for a, b in swapped_sentences(text, swaps)]
+            pairs = [(known(a - b), known(b - a)) for a, b in swapped]
+            out.append((known(word_features(set(_LETTERS.findall(text.lower())))),
                         [a for a, _ in pairs], [b for _, b in pairs]))
         return pd.DataFrame(out, columns=["present", "before", "after"])
 
