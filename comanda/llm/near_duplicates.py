@@ -166,6 +166,8 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Dat
     near = pairs.join(left, "a").join(right, "b")
     near = stored(near.where((100 + p) * difference("s_a", "s_b") <= (100 - p) * (F.col("n_a") + F.col("n_b")))
                   .select("a", "b", "n_a", "n_b"), "near-pairs")
+    if near.isEmpty():
+        return near.select("a", "b")
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def shingles(texts: pd.Series) -> pd.Series:
@@ -178,8 +180,9 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Dat
     both = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.withColumn("common", common).where(
-        100 * F.col("common") >= p * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    return stored(both.withColumn("common", common).where(
+        100 * F.col("common") >= p * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b"),
+        "similar-pairs")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -204,36 +207,46 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = stored(
         offered.select("key", F.col("doc_id").alias("entry"), F.col("n").cast("int"), "idle")
         .select("key", "entry", "n", "idle", F.row_number().over(order).alias("place"),
+                *(F.first(c).over(order).alias(f"hub{end}") for c, end in
+                  (("entry", ""), ("n", "_n"), ("idle", "_idle"))),
                 F.lag("entry").over(order).alias("before"), F.lead("entry").over(order).alias("after"))
         .where("before is not null or after is not null").drop("before", "after"), "shared-blocks")
 
     sketches = described.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"])
     briefs = described.select(F.col("doc_id").alias("entry"), "brief").dropDuplicates(["entry"])
     apart = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("hub_brief")[i])) for i in range(_BRIEF_WORDS))
-    links, groups, start, width = None, None, 1, 1
+    alike = 100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n")
+    may_link = alike & ~(F.col("idle") & F.col("hub_idle"))
+
+    def distinct_pairs(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("hub").alias("a"), F.col("entry").alias("b")).distinct()
+
+    # First every entry meets the least one of its blocks, which its row names.
+    found = _similar(distinct_pairs(shared.where("place > 1").where(may_link)), sketches, documents)
+    groups = stored(connected_components(found), "components")
+    blocks, start, width = shared.select("key", "entry", "n", "idle", "place"), 2, 4
     while True:
-        state = shared if groups is None else (
-            shared.join(groups.select(F.col("node").alias("entry"), "component"), "entry", "left"))
-        state = state.withColumn("component", F.coalesce("component", "entry") if groups is not None
-                                 else F.col("entry"))
-        if groups is not None:  # blocks whose entries are not all connected, and have more to compare
-            open_ = state.groupBy("key").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"),
-                F.max("place").alias("last"), F.min("idle").alias("idle")).where(
-                f"low != high and last > {start} and not idle").select("key")
-            state = stored(state.join(open_, "key", "left_semi").join(briefs, "entry"), "open-blocks")
-            if state.isEmpty():
-                break
+        # Only blocks whose entries are not all connected, and have more to compare, stay open.
+        state = blocks.join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn(
+            "component", F.coalesce("component", "entry"))
+        open_ = state.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max("place").alias("last"), F.min("idle").alias("idle")).where(
+            f"low != high and last > {start} and not idle").select("key")
+        state = stored(state.join(open_, "key", "left_semi").join(briefs, "entry"), "open-blocks")
+        if state.isEmpty():
+            break
+        blocks = state.select("key", "entry", "n", "idle", "place")
         hubs = state.where(f"place >= {start} and place < {start + width}").select(
-            "key", *([] if groups is None else [F.col("brief").alias("hub_brief")]), F.col("entry").alias("a"), F.col("n").alias("hub_n"), F.col("idle").alias("hub_idle"), F.col("place").alias("hub"), F.col("component").alias("hub_component"))
-        possible = F.lit(True) if groups is None else (
-            (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n")))
-        pairs = (state.join(hubs, "key").where(possible).where("place > hub and component != hub_component and not (idle and hub_idle)")
-                 .where(100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
-                 .select("a", F.col("entry").alias("b")).distinct())
-        found = stored(_similar(pairs, sketches, documents), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        groups = stored(connected_components(links), "components")
+            "key", F.col("entry").alias("hub"), F.col("place").alias("hub_place"),
+            *(F.col(c).alias(f"hub_{c}") for c in ("n", "idle", "brief", "component")))
+        near = (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n"))
+        pairs = distinct_pairs(state.join(hubs, "key").where(near & may_link).where(
+            "place > hub_place and component != hub_component"))
+        found = _similar(pairs, sketches, documents)
+        if not found.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = stored(connected_components(known.unionByName(found)), "components")
         start, width = start + width, width * 4
 
     names = entries.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 
 from comanda.plans.workspace import fresh_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
 
     The result has no lineage, so a lost executor costs no recomputation, and
-    Spark knows its size when it plans the next join.
+    Spark knows its size when it plans the next join. The write's shuffle files
+    are removed as soon as it ends, so long loops do not fill the disks.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = fresh_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
