@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators import forecast, generate, integrity, reports, star, versions
+from comanda.operators import activity, forecast, generate, integrity, reports, star, versions
 from comanda.operators.cleaning import clean_orders
 from comanda.plans import incremental, refresh, reload, validation, warehouse
 from comanda.plans.workspace import fresh_dir
@@ -184,14 +184,17 @@ def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_with_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number the id-less changes after the largest known order id, and append
-    them to an order history table."""
+    them to the stored order history; returns the appended rows."""
     orders = read_table(spark, source_dir, "food_orders")
     updates = read_order_updates(spark, source_dir)
-    existing = orders.select("id").unionByName(updates.select("id"))
-    numbered = integrity.append_with_ids(existing, updates.where(F.col("id").isNull()))
     history = fresh_dir(spark, "order-history")
+    (updates.where(F.col("id").isNotNull()).unionByName(orders, allowMissingColumns=True)
+     .write.parquet(history))
+    existing = spark.read.parquet(history).select("id")
+    last = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = integrity.append_with_ids(existing, updates.where(F.col("id").isNull()))
     numbered.write.mode("append").parquet(history)
-    return spark.read.parquet(history)
+    return spark.read.parquet(history).where(F.col("id") > last)
 
 
 def cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,6 +437,22 @@ def forecast_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                                            read_table(spark, source_dir, "restaurants"), 3)
 
 
+def restaurant_order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each order status per restaurant and month."""
+    return activity.order_status_mix(read_table(spark, source_dir, "food_orders"))
+
+
+def reservation_vs_order_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reservations and orders per restaurant and day, side by side."""
+    return activity.reservations_and_orders(read_table(spark, source_dir, "reservations"),
+                                            read_table(spark, source_dir, "food_orders"))
+
+
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who keep ordering in the months after their first order."""
+    return activity.customer_retention(_fact(spark, source_dir, "date"))
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many ids each declared rule flags, per table and column."""
     return integrity.quarantine_summary(
