@@ -35,11 +35,21 @@ def validate_and_quarantine(tables: dict[str, DataFrame], out_dir: str,
     of (rule, column_name) pairs they fail (``failed_rules``), and
     ``<out_dir>/<table>/outcome=clean`` the rows passing every rule. Earlier
     output is replaced. The violation list is read from the quarantined rows,
-    so the rules run once.
+    so the rules run once. With ``dedupe_first``, exact repeated rows are removed
+    once per table, into ``<out_dir>/distinct``, and every rule reads that copy.
     """
     spark = next(iter(tables.values())).sparkSession
     prepared = integrity.prepare(tables, dedupe_first)
 
+    def store(name: str) -> DataFrame:
+        path = f"{out_dir}/distinct/{name}"
+        prepared[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    if dedupe_first:
+        with ThreadPoolExecutor(max_workers=len(prepared)) as pool:
+            prepared = dict(zip(prepared, pool.map(store, list(prepared))))
+
     def check(name: str) -> tuple[DataFrame, DataFrame]:
         path = f"{out_dir}/{name}"
         flagged = integrity.flag_table(name, prepared)

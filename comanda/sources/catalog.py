@@ -1,7 +1,9 @@
 """The warehouse in the session catalog: database, star tables, report views, exports.
 
-Star tables are Parquet tables replaced on every build (data and schema), and
-the five report cubes are persistent views. Persistent views must be SQL text
+Every build writes the star tables as Parquet to new folders and then points the
+catalog at them, so a build that stops half-way leaves the last star in place. The
+folders of earlier builds stay until the warehouse's owner removes them. The
+five report cubes are persistent views. Persistent views must be SQL text
 and cannot refer to temporary views, so the cube definitions below restate the
 reports of :mod:`comanda.operators.reports` in Spark SQL; tests check that both
 forms agree.
@@ -9,6 +11,7 @@ forms agree.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +30,16 @@ def ensure_database(spark: SparkSession, db: str, location: str | None = None) -
 
 def ensure_star_tables(spark: SparkSession, db: str) -> None:
     """Create the four star tables, empty and as declared, if they are absent."""
+    folder = _new_folder(spark, db)
     for table, cols in schemas.DECLARED_STAR.items():
         body = ", ".join(f"{c} {t}" for c, t in cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({body}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({body}) USING parquet "
+                  f"LOCATION '{folder}/{table}'")
+
+
+def _new_folder(spark: SparkSession, db: str) -> str:
+    """A folder of the database that no earlier build has written to."""
+    return f"{spark.catalog.getDatabase(db).locationUri}/build-{uuid.uuid4().hex}"
 
 
 def star_columns(spark: SparkSession, db: str) -> DataFrame:
@@ -45,13 +55,19 @@ def save_star(star: dict[str, DataFrame], db: str) -> None:
     """Replace data and schema of the star tables (Parquet).
 
     The four writes are independent, so their jobs are submitted side by side.
+    The catalog switches to the new files only when all four are complete.
     """
+    spark = star[schemas.STAR_TABLES[0]].sparkSession
+    folder = _new_folder(spark, db)
+
     def save(table: str) -> None:
-        (star[table].write.mode("overwrite").format("parquet")
-         .saveAsTable(f"{db}.{table}"))
+        star[table].write.parquet(f"{folder}/{table}")
 
     with ThreadPoolExecutor(max_workers=len(schemas.STAR_TABLES)) as pool:
         list(pool.map(save, schemas.STAR_TABLES))
+    for table in schemas.STAR_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
+        spark.catalog.createTable(f"{db}.{table}", path=f"{folder}/{table}", source="parquet")
 
 
 def _money(col: str) -> str:

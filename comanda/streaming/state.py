@@ -16,10 +16,11 @@ history.
 
 A batch becomes visible only when its commit record is written: one small
 JSON folder per version under ``_commits`` that lists the current folder of
-every bucket, the monthly table and the id of the last applied batch. A batch
-that stops half-way leaves no commit record, and re-running it overwrites its
-own partial version folder; a batch id at or below the last committed one is
-skipped, so no batch is applied twice.
+every bucket, the monthly table, and the stream and id of the last applied batch.
+A batch that stops half-way leaves no commit record, and re-running it overwrites
+its own partial version folder; a batch id at or below the last committed one of
+the same stream is skipped, so no batch is applied twice. A stream that lost its
+checkpoint counts from 0 again under a new name, so its batches are applied.
 """
 
 from __future__ import annotations
@@ -85,6 +86,7 @@ class OrderState:
         first = rows[0]  # one row per bucket, bounded by the bucket count
         return {
             "version": int(first["version"]),
+            "stream": first["stream"],
             "batch_id": int(first["batch_id"]),
             "monthly": first["monthly"],
             "history": {int(r["bucket"]): r["history"] for r in rows},
@@ -92,12 +94,12 @@ class OrderState:
         }
 
     COMMITS_PER_BLOCK = 1000
-    _COMMIT_SCHEMA = ("version long, batch_id long, bucket int, history string, fact string, "
-                      "monthly string")
+    _COMMIT_SCHEMA = ("version long, stream string, batch_id long, bucket int, history string, "
+                      "fact string, monthly string")
 
-    def _commit(self, version: int, batch_id: int, history: dict, fact: dict,
+    def _commit(self, version: int, stream: str, batch_id: int, history: dict, fact: dict,
                 monthly: str) -> None:
-        rows = [(version, batch_id, k, history[k], fact.get(k), monthly)
+        rows = [(version, stream, batch_id, k, history[k], fact.get(k), monthly)
                 for k in sorted(history)]
         (self.spark.createDataFrame(rows, self._COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
          .json(f"{self.root}/_commits/block={version // self.COMMITS_PER_BLOCK:09d}"
@@ -168,25 +170,28 @@ class OrderState:
         hist, fact, written = self._write_buckets(cur, 0)
         monthly_dir = self._dir("monthly", 0)
         self._monthly_of(versions.facts_of(written), 1).write.mode("overwrite").parquet(monthly_dir)
-        self._commit(0, -1, hist, fact, monthly_dir)
+        self._commit(0, "", -1, hist, fact, monthly_dir)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch of change rows (order_updates layout)."""
+    def apply(self, changes: DataFrame, batch_id: int, stream: str = "direct") -> None:
+        """Merge one batch of change rows (order_updates layout).
+
+        ``stream`` names the sequence that ``batch_id`` counts.
+        """
         c = self.latest_commit()
         if c is None:
             raise RuntimeError("initialise the order state before applying changes")
-        if batch_id <= c["batch_id"]:
+        if stream == c["stream"] and batch_id <= c["batch_id"]:
             return  # already applied before a restart
         version = c["version"] + 1
         changes.where(F.col("id").isNull()).write.mode("overwrite").parquet(
-            f"{self.root}/unassigned/batch={batch_id:012d}")
+            f"{self.root}/unassigned/stream={stream}/batch={batch_id:012d}")
 
         incoming = versions.as_candidates(changes.limit(0).drop("changed_at"), changes)
         incoming = versions.typed(incoming).withColumn("bucket", self._bucket())
         incoming = materialise(incoming)
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
         if not touched:
-            self._commit(version, batch_id, c["history"], c["fact"], c["monthly"])
+            self._commit(version, stream, batch_id, c["history"], c["fact"], c["monthly"])
             return
 
         old_paths = [c["history"][k] for k in touched if k in c["history"]]
@@ -215,8 +220,11 @@ class OrderState:
                    .where(F.col("num_pedidos") != 0))
         monthly_dir = self._dir("monthly", version)
         monthly.write.mode("overwrite").parquet(monthly_dir)
-        self._commit(version, batch_id, history, fact, monthly_dir)
+        self._commit(version, stream, batch_id, history, fact, monthly_dir)
 
     def unassigned(self) -> DataFrame:
-        """Change rows that arrived without an order id, set aside for numbering."""
+        """Change rows that arrived without an order id, set aside for numbering.
+
+        Rows that two streams delivered are in it once for each ``stream``.
+        """
         return self.spark.read.parquet(f"{self.root}/unassigned")

@@ -7,7 +7,9 @@ monthly tables. The query's checkpoint records which files each batch read;
 the state's commit records which batch it applied last. Together they give
 exactly-once application across stops and restarts: a restarted query resumes
 at the first uncommitted batch, and a batch that was applied but not yet
-checkpointed is recognised by its id and skipped.
+checkpointed is recognised by its query and batch id and skipped. After the loss of
+a checkpoint, a new query applies every change again, which alters nothing that
+was applied before.
 
 Late changes need no watermark: the merge keeps the greatest ``changed_at``
 per order, so a change older than the one already applied loses whenever it
@@ -52,8 +54,13 @@ def start_upsert(state: OrderState, changes: DataFrame, checkpoint: str,
     ``available_now`` processes every file present and stops (the incremental
     batch mode); otherwise the query runs continuously on ``processing_time``.
     """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The checkpoint names its query, the same one after every restart.
+        query = batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata").first()
+        state.apply(batch, batch_id, query["id"])
+
     writer = (changes.writeStream
-              .foreachBatch(lambda batch, batch_id: state.apply(batch, batch_id))
+              .foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -12,7 +12,7 @@ from comanda import schemas
 from comanda.operators import reports, star
 from comanda.plans import jobs, refresh, warehouse
 from comanda.sources import catalog, jdbc, staging
-from comanda.sources.tables import as_text
+from comanda.sources.tables import as_text, read_operational
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 
@@ -189,3 +189,24 @@ def test_single_file_export_keeps_report_order(spark, sf001, scratch_dir):
         rows = list(csv.reader(fh))
     assert rows[0] == ["nombre", "total_ventas", "num_pedidos"]
     assert [r[0] for r in rows[1:]] == [r.nombre for r in report.collect()]
+
+
+def test_build_after_a_stopped_write(spark, sf0001, scratch_dir):
+    """Files that a stopped build left in the database's folder do not stop the next one."""
+    for table in schemas.STAR_TABLES:
+        os.makedirs(f"{scratch_dir}/left.db/{table}")
+        with open(f"{scratch_dir}/left.db/{table}/part-0.parquet", "w") as f:
+            f.write("cut off")
+    tables = read_operational(spark, sf0001)
+    first = warehouse.build_warehouse(spark, tables, "left_over", f"{scratch_dir}/out", "date",
+                                      f"{scratch_dir}/left.db").count()
+    again = warehouse.build_warehouse(spark, tables, "left_over", f"{scratch_dir}/out", "date")
+    assert first == again.count() > 0
+
+
+def test_absent_cast_columns_count_as_null(spark, sf0001):
+    tables = read_operational(spark, sf0001)
+    no_amount = tables | {"food_orders": tables["food_orders"].drop("total_price")}
+    assert warehouse.star_from_staged(no_amount, "date")["fact_pedidos"].count() == 0
+    no_price = tables | {"products": tables["products"].drop("price")}
+    assert warehouse.star_from_staged(no_price, "date")["dim_producto"].count() == 0

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from comanda import schemas
 from comanda.operators import reports, versions
 from comanda.plans import incremental, jobs
 from comanda.streaming.state import OrderState
@@ -138,3 +140,43 @@ def test_state_from_large_input_with_many_copies(spark, sf0001, scratch_dir):
     state.apply(spark.read.parquet(f"{sf0001}/order_updates.parquet"), 0)
     assert_same_rows(state.monthly(), duck_rows(versions.CURRENT_MONTHLY_SALES_SQL, sf0001))
     assert_same_rows(incremental.current_fact(state), duck_rows(versions.CURRENT_FACT_SQL, sf0001))
+
+
+def test_lost_checkpoint_loses_no_change(spark, sf0001, scratch_dir):
+    feed = f"{scratch_dir}/lost/feed"
+    os.makedirs(feed)
+    files = _split_feed(sf0001, feed, 2, reverse=False)
+    later = f"{scratch_dir}/lost/later.parquet"
+    shutil.move(files[1], later)
+    state = OrderState(spark, f"{scratch_dir}/lost/state", buckets=2)
+    state.initialise(spark.read.parquet(f"{sf0001}/food_orders.parquet"))
+    run_until_caught_up(state, change_stream(spark, feed), f"{scratch_dir}/lost/checkpoint-1")
+    shutil.move(later, files[1])
+    run_until_caught_up(state, change_stream(spark, feed), f"{scratch_dir}/lost/checkpoint-2")
+    assert_same_rows(incremental.current_fact(state), duck_rows(versions.CURRENT_FACT_SQL, sf0001))
+
+
+def test_hand_worked_change_feed(spark, scratch_dir):
+    """A late change, a repeat, a change without an id, and a last version without a user."""
+    source = f"{scratch_dir}/by-hand"
+    at = dt.datetime
+    orders = [(i, "user001", 1, 1, "50.00", "pendiente", True, "2024-01-31 10:00:00") for i in (1, 2, 3)]
+    new = (4, "user002", 1, 1, "70.00", "listo", True, "2024-02-01 09:00:00", at(2024, 2, 1))
+    changes = [
+        (1, "user001", 1, 1, "60.00", "entregado", True, "2024-01-31 10:00:00", at(2024, 2, 3)),
+        (1, "user001", 1, 1, "55.00", "listo", True, "2024-01-31 10:00:00", at(2024, 2, 2)),
+        (2, None, 1, 1, "50.00", "listo", True, "2024-01-31 10:00:00", at(2024, 2, 2)),
+        new, new, (None, *new[1:])]
+    spark.createDataFrame(orders, schemas.OPERATIONAL["food_orders"]).write.parquet(f"{source}/food_orders.parquet")
+    spark.createDataFrame(changes, schemas.ORDER_UPDATES).write.parquet(f"{source}/order_updates.parquet")
+    for name in ("restaurants", "products"):
+        spark.createDataFrame([], schemas.OPERATIONAL[name]).write.parquet(f"{source}/{name}.parquet")
+
+    latest = jobs.latest_order_versions(spark, source).select("id", "user_id", "total_price", "changes")
+    assert sorted((i, u, str(p), n) for i, u, p, n in latest.collect()) == [
+        (1, "user001", "60.00", 2), (2, None, "50.00", 1), (3, "user001", "50.00", 0), (4, "user002", "70.00", 1)]
+    for job in (jobs.incremental_order_merge, jobs.streaming_order_upsert):
+        fact = job(spark, source).select("pedido_id", "total").collect()
+        assert sorted((i, str(t)) for i, t in fact) == [(1, "60.00"), (3, "50.00"), (4, "70.00")]
+    assert [tuple(r) for r in jobs.streaming_sales_by_month(spark, source).collect()] == [
+        (2024, 1, 110.0, 2), (2024, 2, 70.0, 1)]
