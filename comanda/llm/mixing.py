@@ -28,8 +28,9 @@ WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
 
-# Documents whose places are summed up in one group.
-_GROUP_DOCUMENTS = 50_000
+# Documents whose places are summed up in one group; so a source that holds
+# a third of all documents still spreads over many tasks.
+_GROUP_DOCUMENTS = 2_000
 
 
 def target_sizes(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
