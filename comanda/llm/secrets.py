@@ -5,7 +5,9 @@ found by their form. Any other long string is read through a sliding window:
 the window's Shannon entropy follows from the counts of its characters, which
 change by one character in and one out per step. Strings with a window over
 the limit for their character class are secrets, unless the allow list knows
-them.
+them. Long numbers count as well, as a numeric key looks no different. Random
+letters of a single case are mostly not found: long words and names have about
+the same entropy.
 """
 
 from __future__ import annotations
@@ -27,13 +29,22 @@ FORMS = (
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 WINDOW = 20
 
+# Names made of words: runs of lower-case letters, capitals and short words.
+# Random letters of mixed case soon have a single small letter between capitals.
+_NAME = (r"^[a-z]?(?:(?:A[nst]|B[ey]|Do|Go|I[dfnost]|M[ey]|No|O[fknr]|So|To|U[ps]|We)(?![a-z])"
+         r"|[A-Z]|[a-z]{2,}+)++$")
+
 # Character class of a string, and the least entropy of a random window in
-# bits per character. A string is of the first class that fits.
+# bits per character. A string is of the first class that fits. Each limit but
+# that of names is one that about nine in ten random strings of 20 characters,
+# or more, reach.
 CLASSES = (
-    (r"^[0-9]+$", 9.0),
+    (r"^[0-9]+$", 2.6),
     (r"^[0-9a-fA-F]+$", 3.0),
-    (r"^[A-Za-z]+$", 4.1),
+    (_NAME, 4.1),
+    (r"^[A-Za-z]+$", 3.6),
     (r"^[A-Z0-9]+$", 3.5),
+    (r"^[a-z0-9]+$", 3.5),
     (r"", 3.8),
 )
 
