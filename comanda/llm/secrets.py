@@ -49,14 +49,19 @@ CLASSES = (
 )
 
 # Strings that look random but are public: UUIDs, the hashes of empty input,
-# alphabets and sample values.
+# and the sample key of a cloud provider's manual.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"^(d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef95601890afd80709)$",
     r"^e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855$",
-    r"(?i)abcdefghij|0123456789|example|placeholder|changeme",
+    r"^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$",
 )
 
+# Alphabets and words of sample values. They are not random themselves, but say
+# nothing about the rest of a string, such as the other parts of a path.
+PLAIN = (r"(?i)abcdefgh(?:ij|jk)k?l?m?n?o?p?q?r?s?t?u?v?w?x?y?z?|0123456789"
+         r"|example|placeholder|changeme")
+
 # Kept apart from the search for places: most texts end at this cheap test.
 _MAY_HOLD = {
     "assign": lambda text: (text.contains("=") | text.contains(":")) & text.rlike(
@@ -125,13 +130,25 @@ def random_part(body: Column, limit: Column, window: int = WINDOW) -> Column:
     return F.aggregate(pairs, start, step, lambda seen: F.struct(seen["first"], seen["last"]))
 
 
-def entropy_spans(text: Column, window: int = WINDOW, classes=CLASSES, allowed=ALLOWED) -> Column:
-    """Spans of long strings with a window of high entropy that no ``allowed`` pattern knows."""
+def _levelled(body: Column, plain: str) -> Column:
+    """``body`` with one repeated character in place of every match of ``plain``."""
+    parts = F.arrays_zip(F.split(body, plain, -1).alias("gap"),
+                         F.regexp_extract_all(body, F.lit(plain), F.lit(0)).alias("found"))
+    return F.array_join(F.transform(parts, lambda p: F.concat(
+        p["gap"], F.coalesce(F.repeat(F.lit("~"), F.length(p["found"])), F.lit("")))), "")
+
+
+def entropy_spans(text: Column, window: int = WINDOW, classes=CLASSES, allowed=ALLOWED,
+                  plain: str = PLAIN) -> Column:
+    """Spans of long strings with a window of high entropy that no ``allowed`` pattern knows.
+
+    Matches of ``plain`` add no entropy to the windows they lie in.
+    """
     def judged(span: Column) -> Column:
         limit = F.lit(classes[-1][1])
         for pattern, bits in reversed(classes[:-1]):
             limit = F.when(span["body"].rlike(pattern), bits).otherwise(limit)
-        return let(random_part(span["body"], limit, window), lambda part: F.struct(
+        return let(random_part(_levelled(span["body"], plain), limit, window), lambda part: F.struct(
             (span["start"] + part["first"]).alias("start"), (span["start"] + part["last"]).alias("end"),
             span["body"].alias("body")))
 
