@@ -81,12 +81,17 @@ def fertility_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that the mix of all sources takes of every document."""
+    """Words that the mix of all sources takes of every document, and the shards they go to.
+
+    ``pieces`` lists shard:begin:length of each range of words.
+    """
     rows = stored(_table(spark, source_dir, "documents").select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source",
         word_count(F.col("text")).alias("size")), "document-sizes")
     return rows.drop("source").join(mixing.mix_rows(rows.drop("doc_id")), "row").select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken",
+        F.array_join(F.transform("pieces", lambda p: F.concat_ws(":", p["shard"], p["begin"], p["length"])),
+                     ",").alias("pieces"))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -144,9 +144,9 @@ def mix_rows(rows: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
 
     Sources in code point order, NULL last, take the ``weights`` in turn. The
     mix holds ``total_share`` times all words. Returns row, source_size, target,
-    taken, and pieces: ranges of the row's words (begin, length) with the
-    number of times they are taken. One small record per source passes through
-    the driver.
+    taken, and pieces: ranges of the row's words (begin, length), each with the
+    pass through the source that takes it (turn) and the output shard it goes
+    to. One small record per source passes through the driver.
     """
     spark = rows.sparkSession
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -177,60 +177,59 @@ def mix_rows(rows: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
     taken = _block_takes(spark, plans, shards, seed)
     begin = F.greatest(F.lit(0), F.col("start") - F.col("block") * block)
     end = F.least(F.lit(block), F.col("start") + F.col("size") - F.col("block") * block)
-    cut = F.least(F.greatest(F.col("part"), begin), end)
-    at = F.col("block") * block - F.col("start")
-    pieces = parts.join(taken, ["number", "block"]).select("row", F.explode(F.array(
-        F.struct((at + begin).alias("begin"), (cut - begin).alias("length"), (F.col("full") + 1).alias("times")),
-        F.struct((at + cut).alias("begin"), (end - cut).alias("length"), F.col("full").alias("times")))).alias("p"))
-    by_row = (pieces.where("p.length > 0 and p.times > 0").groupBy("row")
-              .agg(F.sum(F.col("p.length") * F.col("p.times")).alias("taken"),
-                   F.sort_array(F.collect_list("p")).alias("pieces")))
+    pieces = parts.join(taken, ["number", "block"]).select("row", F.struct(
+        "turn", (F.col("block") * block - F.col("start") + begin).alias("begin"),
+        (F.least(end, "words") - begin).alias("length"), "shard").alias("p"))
+    by_row = (pieces.where("p.length > 0").groupBy("row")
+              .agg(F.sum("p.length").alias("taken"), F.sort_array(F.collect_list("p")).alias("pieces")))
     return rows.select("row", "source_size", "target").join(by_row, "row", "left").withColumn(
         "taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 
 def _block_takes(spark, plans: list[SourcePlan], shards: int, seed: int) -> DataFrame:
-    """Per source number and block: times it is taken whole, and words of a last, partial take."""
+    """Every take of a block: source number, block, output shard, turn, and how many first words."""
     counts = shard_counts([p.slots if p.size else 0 for p in plans], shards, seed)
     first = np.cumsum(counts, axis=0) - counts
     runs = [(i, s, int(first[i, s]), int(counts[i, s]))
             for i in range(shards) for s in range(len(plans)) if counts[i, s]]
     slots = (spark.createDataFrame(runs, "shard int, number int, first long, n long")
              .repartition(max(1, min(len(runs), 2 * spark.sparkContext.defaultParallelism)), "shard", "number")
-             .select("number", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot")))
+             .select("shard", "number", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot")))
 
-    @F.pandas_udf("block long, length long, words long")
+    @F.pandas_udf("block long, words long, turn long")
     def fill(number: pd.Series, slot: pd.Series) -> pd.DataFrame:
         out = np.zeros((len(slot), 3), dtype=np.int64)
         for s in number.unique():
             at = (number == s).to_numpy()
-            out[at] = np.column_stack(plans[s].fill(slot.to_numpy()[at]))
-        return pd.DataFrame(out, columns=["block", "length", "words"])
+            places = slot.to_numpy()[at]
+            block, _, words = plans[s].fill(places)
+            out[at] = np.column_stack((block, words, places // plans[s].blocks))
+        return pd.DataFrame(out, columns=["block", "words", "turn"])
 
-    filled = slots.select("number", fill("number", "slot").alias("f")).select("number", "f.*")
-    whole = F.col("words") == F.col("length")
-    return filled.groupBy("number", "block").agg(
-        F.sum(whole.cast("long")).alias("full"),
-        F.max(F.when(whole, 0).otherwise(F.col("words"))).alias("part"))
+    return slots.select("shard", "number", fill("number", "slot").alias("f")).select("shard", "number", "f.*")
 
 
-def mix_documents(documents: DataFrame, **options) -> DataFrame:
+def mix_documents(documents: DataFrame, shard_column: str | None = None, **options) -> DataFrame:
     """The mixed corpus, with the columns of ``documents``.
 
     A document appears once per time that the mix takes some of it. A take
     that covers only some blocks holds those words, with the white space after
     them. Documents without a word are left out, as they add nothing to a
     token stream. ``n_chars``, if present, is set to the new length.
+
+    With ``shard_column``, that column names the output shard, and a document
+    whose blocks go to several shards has a row with its words in each.
     """
-    columns = documents.columns
+    columns = [c for c in documents.columns if c != shard_column]
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id())
                   .withColumn("_size", word_count(F.col("text"))), "numbered-documents")
     takes = mix_rows(rows.select(F.col("_row").alias("row"), F.col("source").cast(T.StringType()).alias("source"),
                                  F.col("_size").alias("size")), **options)
     takes = takes.where("taken > 0").select(F.col("row").alias("_row"), F.col("pieces").alias("_pieces"))
+    copy = "struct(p.turn)" if shard_column is None else "struct(p.turn, p.shard)"
     copies = rows.join(takes, "_row").withColumn(
-        "_copy", F.explode(F.expr("sequence(1L, array_max(transform(_pieces, p -> p.times)))")))
-    kept = copies.withColumn("_pieces", F.expr("filter(_pieces, p -> p.times >= _copy)"))
+        "_copy", F.explode(F.expr(f"array_distinct(transform(_pieces, p -> {copy}))")))
+    kept = copies.withColumn("_pieces", F.expr(f"filter(_pieces, p -> {copy} = _copy)"))
     whole = F.expr("aggregate(_pieces, 0L, (n, p) -> n + p.length) = _size")
     cut = let(F.regexp_extract_all("text", F.lit(WORD_AND_SPACE_PATTERN), F.lit(0)),
               lambda words: F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(
@@ -238,4 +237,4 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     out = kept.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*columns)
+    return out.select(*columns, *([F.col("_copy.shard").alias(shard_column)] if shard_column else []))
