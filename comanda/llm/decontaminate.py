@@ -4,7 +4,7 @@ A spaced seed is a mask over neighbouring words: it hashes the words at its
 marked places and ignores the rest, so a replaced word at an ignored place
 leaves the hash as it was. Documents and benchmark items that share a seed
 hash are aligned there, and the alignment counts as a leak when most words of
-a window around it are equal.
+a window around it are equal, or when it holds a shorter passage word by word.
 """
 
 from __future__ import annotations
@@ -52,14 +52,25 @@ def _best_window(equal: Column, window: int) -> Column:
     return F.array_max(sums)
 
 
+def _longest_run(equal: Column) -> Column:
+    """Most equal words in a row."""
+    def step(seen: Column, x: Column) -> Column:
+        return let((seen["run"] + 1) * x, lambda run: F.struct(
+            run.alias("run"), F.greatest(seen["best"], run).alias("best")))
+
+    return F.aggregate(equal, F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), step, lambda seen: seen["best"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, masks=MASKS, window: int = WINDOW,
                min_words: int = MIN_WORDS, min_equal: float = MIN_EQUAL) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, equal_words, compared_words.
 
     One row per document and item, for the best alignment. The window shrinks
     to the part that both texts cover, but not below ``min_words``: shorter
-    items are never reported. NULL and empty texts match nothing, and repeated
-    rows count once.
+    items are never reported. Where the window has too few equal words, a run of
+    at least ``min_words`` equal words is compared on its own, so a short quote
+    from the middle of an item is found if no word is replaced. NULL and empty
+    texts match nothing, and repeated rows count once.
     """
     items = stored(benchmark.select("item_id", hashed_words(F.col("text")).alias("_words"))
                    .where(F.size("_words") >= min_words).distinct(), "benchmark-words")
@@ -81,11 +92,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, masks=MASKS, window:
     equal = F.zip_with(F.slice("_doc", begin + 1, F.col("common")),
                        F.slice("_words", item_begin + 1, F.col("common")),
                        lambda a, b: (a == b).cast("int"))
-    compared = aligned.select("doc_id", "item_id", F.least(F.lit(window), "common").alias("compared_words"),
-                              let(equal, lambda e: _best_window(e, window)).alias("equal_words"))
-    return (compared.where(F.col("equal_words") >= F.ceil(F.lit(min_equal) * F.col("compared_words")))
+    size = F.least(F.lit(window), "common")
+
+    def judged(e: Column) -> Column:
+        most, run = _best_window(e, window), _longest_run(e)
+        return let(most, lambda n: F.when(n >= F.ceil(F.lit(min_equal) * size), F.struct(
+            n.alias("equal_words"), size.alias("compared_words"))).otherwise(
+            let(run, lambda r: F.when(r >= min_words, F.struct(
+                r.alias("equal_words"), r.alias("compared_words"))))))
+
+    return (aligned.select("doc_id", "item_id", let(equal, judged).alias("found")).where("found is not null")
             .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("equal_words", "compared_words")).alias("best"))
+            .agg(F.max("found").alias("best"))
             .select("doc_id", "item_id", "best.*"))
 
 
