@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm import (
+    alignment,
+    centroids,
     decontaminate,
     fertility,
     language,
@@ -13,6 +15,7 @@ from comanda.llm import (
     near_duplicates,
     quality,
     secrets,
+    set_sketches,
     shards,
     toxicity,
     urls,
@@ -133,3 +136,20 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the URL rules let every page in."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(_table(spark, source_dir, "pages"), rules)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with its centroid's hash."""
+    found = centroids.cluster_vectors(_table(spark, source_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(
+        F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def sketched_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of nearly equal texts of every document, and the one to keep."""
+    return set_sketches.sketched_duplicates(_table(spark, source_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    return alignment.align_tokenizers(_table(spark, source_dir, "documents"))

@@ -26,14 +26,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def wide_rows(df: DataFrame, batch: int = 1_000) -> DataFrame:
-    """``df``, with the session set to hand Python functions at most ``batch`` rows at once.
+def wide_rows(df: DataFrame, batch: int = 1_000, megabytes: int = 16) -> DataFrame:
+    """``df``, with the session set to hand Python functions small batches.
 
     Texts are wide: the usual 10,000 rows per batch would fill an executor's
-    memory beside its heap. A smaller setting is left as it is.
+    memory beside its heap, and so would a thousand very long ones. A batch
+    ends after ``batch`` rows or about so many ``megabytes``. Smaller settings
+    are left as they are.
     """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     conf = df.sparkSession.conf
-    if not 0 < int(conf.get(setting)) <= batch:
-        conf.set(setting, str(batch))
+    for setting, most in (("maxRecordsPerBatch", batch), ("maxBytesPerBatch", megabytes << 20)):
+        name = f"spark.sql.execution.arrow.{setting}"
+        if not 0 < int(conf.get(name)) <= most:
+            conf.set(name, str(most))
     return df
