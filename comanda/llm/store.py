@@ -32,11 +32,12 @@ def wide_rows(df: DataFrame, batch: int = 1_000, megabytes: int = 16) -> DataFra
     Texts are wide: the usual 10,000 rows per batch would fill an executor's
     memory beside its heap, and so would a thousand very long ones. A batch
     ends after ``batch`` rows or about so many ``megabytes``. Smaller settings
-    are left as they are.
+    are left as they are, and so are sizes set with a unit.
     """
     conf = df.sparkSession.conf
     for setting, most in (("maxRecordsPerBatch", batch), ("maxBytesPerBatch", megabytes << 20)):
         name = f"spark.sql.execution.arrow.{setting}"
-        if not 0 < int(conf.get(name)) <= most:
+        now = conf.get(name).removesuffix("b")
+        if now.lstrip("-").isdigit() and not 0 < int(now) <= most:
             conf.set(name, str(most))
     return df
