@@ -29,6 +29,14 @@ PIECES = "piece_bpe_32k.model"
 # A pair of ids is one number: the first id, shifted, and the second.
 _ID_BITS = 20
 
+# Published split pattern of the byte-level vocabulary.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                 r"|\s+(?!\S)|\s+")
+
+# The quick encoder gives up on about a million blanks in a row, so longer
+# texts go to the other one. Both find the same ids.
+_LONG_TEXT = 500_000
+
 _ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, groups_sha256 string, "
             "same array<int>, same_n array<int>, pairs array<long>, pairs_n array<int>")
 
@@ -74,12 +82,17 @@ class Aligner:
     def __init__(self, byte_level: str, pieces: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.a_bytes = byte_level_tokens(self.a.get_vocab())
+        # The vocabulary numbers its tokens in the order of their merges.
+        special = self.a.get_added_tokens_decoder()
+        self.quick_a = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.a_bytes) if i not in special})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = piece_tokens(self.b)
         self.a_length, self.b_length = (np.array([len(t) for t in v]) for v in (self.a_bytes, self.b_bytes))
         self.same = same_bytes(self.a_bytes, self.b_bytes, self.b.is_byte)
@@ -88,7 +101,8 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[list, list]:
         """Ids of both tokenizers; none where either loses or changes a byte."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a = [self.quick_a.encode_ordinary(" " + t) if len(t) < _LONG_TEXT
+             else self.a.encode(" " + t, add_special_tokens=False).ids for t in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             raw = b" " + text.encode()
@@ -106,7 +120,7 @@ class Aligner:
         if not len(a):
             return [(0, 0, 0, 0, "" if keep_groups else None, "", [], [], [], [])] * len(texts)
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        cuts = np.intersect1d(a_end, b_end)
+        cuts = np.intersect1d(a_end, b_end, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
         n_a, n_b = np.bincount(a_group, minlength=len(cuts)), np.bincount(b_group, minlength=len(cuts))
         # A text's last token ends its last group.
