@@ -39,6 +39,8 @@ BASE = 1.001
 _RATE = 20.0
 _LARGEST_REGISTER = 2 ** 16 - 1
 
+_HASHES_AT_ONCE = 20_000
+
 # A pair is dropped unseen if the limit is e^-20 times as likely as the best guess.
 UNLIKELY = 20.0
 
@@ -68,21 +70,27 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     runs = np.full(len(ids) - span + 1, span, np.uint64)
     for i in range(span):
         runs = _scrambled(runs + ids[i:i + len(runs)]) * np.uint64(0xD1342543DE82EF95)
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.r_[True, runs[1:] != runs[:-1]]]
 
 
 def registers_of(sets: list[np.ndarray]) -> np.ndarray:
     """Registers of each set, one row a set; those of an empty set are 0."""
     out = np.zeros((len(sets), REGISTERS), np.uint16)
-    filled = [i for i, s in enumerate(sets) if len(s)]
-    if not filled:
-        return out
-    hashes = np.concatenate([sets[i] for i in filled])
-    starts = np.cumsum([0, *(len(sets[i]) for i in filled)])[:-1]
-    for r, (factor, shift) in enumerate(_ODD.T):
-        least = np.minimum.reduceat(hashes * factor + shift, starts)
-        waits = -np.log1p(-(least.astype(float) + 0.5) / 2.0 ** 64) / _RATE
-        out[filled, r] = np.clip(np.floor(1 - np.log(waits) / np.log(BASE)), 0, _LARGEST_REGISTER)
+    filled = np.array([i for i, s in enumerate(sets) if len(s)], dtype=np.int64)
+    sizes = np.array([len(sets[i]) for i in filled], dtype=np.int64)
+    # A few sets at a time, so that their hashes stay in the processor's cache.
+    part = np.cumsum(sizes) // _HASHES_AT_ONCE
+    for rows in (filled[part == k] for k in np.unique(part)):
+        hashes = np.concatenate([sets[i] for i in rows])
+        starts = np.cumsum([0, *(len(sets[i]) for i in rows)])[:-1]
+        mixed, least = np.empty_like(hashes), np.empty((len(rows), REGISTERS))
+        for r, (factor, shift) in enumerate(_ODD.T):
+            np.multiply(hashes, factor, out=mixed)
+            mixed += shift
+            least[:, r] = np.minimum.reduceat(mixed, starts)
+        waits = -np.log1p(-(least + 0.5) / 2.0 ** 64) / _RATE
+        out[rows] = np.clip(np.floor(1 - np.log(waits) / np.log(BASE)), 0, _LARGEST_REGISTER)
     return out
 
 
@@ -172,7 +180,8 @@ def _shared_bands(entries: DataFrame) -> DataFrame:
     """
     offered = entries.select(F.explode("keys").alias("key"), F.col("doc_id").alias("entry"), "n", "brief")
     sizes = offered.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    draw = F.shiftrightunsigned(F.xxhash64("entry", "key"), 12) / F.lit(2.0 ** 52)
+    # An entry draws the same number in all bands, so few entries come first anywhere.
+    draw = F.shiftrightunsigned(F.xxhash64("entry"), 12) / F.lit(2.0 ** 52)
     return stored(offered.join(sizes, "key").withColumn("place", draw * F.col("size")), "shared-bands")
 
 
