@@ -15,9 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda import schemas
-from comanda.operators import activity, forecast, generate, integrity, reports, star, versions
+from comanda.operators import (
+    activity,
+    audience,
+    cube,
+    forecast,
+    generate,
+    integrity,
+    past,
+    reports,
+    service,
+    star,
+    versions,
+)
 from comanda.operators.cleaning import clean_orders
 from comanda.plans import incremental, refresh, reload, validation, warehouse
+from comanda.plans.search_sync import SearchIndex, ambiguous_products, search_documents
 from comanda.plans.workspace import fresh_dir
 from comanda.sources import catalog, jdbc
 from comanda.sources.staging import read_staged_tables, stage_tables
@@ -457,3 +470,53 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many ids each declared rule flags, per table and column."""
     return integrity.quarantine_summary(
         integrity.validate_operational_tables(_operational(spark, source_dir)))
+
+
+# -- search, service levels, history and audience ----------------------------------------------
+
+def catalog_search_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dish catalog to a new search index; returns what was published."""
+    t = read_operational(spark, source_dir, ["products", "menus", "restaurants"])
+    documents = search_documents(t["products"], t["menus"], t["restaurants"])
+    index = SearchIndex(spark, fresh_dir(spark, "search-index"))
+    version = index.sync(documents, ambiguous_products(t["products"]))
+    return index.published(version, documents.schema)
+
+
+def table_occupancy_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables that reservations hold at once, beside those there are, to find overbooking."""
+    return service.table_occupancy(read_table(spark, source_dir, "reservations"),
+                                   read_table(spark, source_dir, "restaurants"))
+
+
+def delivery_times_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from order to delivery per restaurant and month: median and 90th percentile."""
+    return service.delivery_times(read_order_updates(spark, source_dir),
+                                  read_table(spark, source_dir, "food_orders"))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by time, restaurant and product with every subtotal, stored as a warehouse table."""
+    db = _job_db("cube")
+    catalog.ensure_database(spark, db, f"{fresh_dir(spark, 'sales-cube')}/warehouse.db")
+    return catalog.replace_table(cube.sales_cube(_fact(spark, source_dir, "date")), db, "cubo_ventas")
+
+
+def sales_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales as they were known after each month in which orders changed."""
+    changes = read_order_updates(spark, source_dir)
+    stored = fresh_dir(spark, "order-periods")
+    past.order_periods(read_table(spark, source_dir, "food_orders"), changes).write.parquet(stored)
+    return past.sales_as_known(spark.read.parquet(stored), past.month_ends(changes))
+
+
+def order_status_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps between statuses that each restaurant's orders take, backward ones included."""
+    return past.status_steps(read_table(spark, source_dir, "food_orders"), read_order_updates(spark, source_dir))
+
+
+def active_users_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated users of the last 1, 7 and 30 days, from one stored summary per day."""
+    stored = fresh_dir(spark, "daily-users")
+    audience.daily_users(_complete_orders(spark, source_dir)).write.parquet(stored)
+    return audience.active_users(spark.read.parquet(stored))

@@ -70,6 +70,18 @@ def save_star(star: dict[str, DataFrame], db: str) -> None:
         spark.catalog.createTable(f"{db}.{table}", path=f"{folder}/{table}", source="parquet")
 
 
+def replace_table(df: DataFrame, db: str, table: str) -> DataFrame:
+    """Store ``df`` as a table of the database, in place of an earlier one, and read it back.
+
+    The catalog switches to the new files only when they are complete.
+    """
+    spark, folder = df.sparkSession, _new_folder(df.sparkSession, db)
+    df.write.parquet(f"{folder}/{table}")
+    spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
+    spark.catalog.createTable(f"{db}.{table}", path=f"{folder}/{table}", source="parquet")
+    return spark.table(f"{db}.{table}")
+
+
 def _money(col: str) -> str:
     return f"SUM(CAST({col} AS DECIMAL(38,2)))"
 
