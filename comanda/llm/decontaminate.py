@@ -74,11 +74,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, masks=MASKS, window:
     """
     items = stored(benchmark.select("item_id", hashed_words(F.col("text")).alias("_words"))
                    .where(F.size("_words") >= min_words).distinct(), "benchmark-words")
-    known = checked_broadcast(seeds(items, "item_id", masks)
-                              .select("seed", "item_id", F.col("at").alias("item_at")).distinct())
+    sized = items.select("item_id", F.size("_words").alias("item_size"), "_words")
+    known = checked_broadcast(seeds(sized.withColumn("item", F.struct("item_id", "item_size")), "item", masks)
+                              .select("seed", "item.*", F.col("at").alias("item_at")).distinct())
     texts = documents.select("doc_id", hashed_words(F.col("text")).alias("_words"))
     hits = stored(seeds(texts, "doc_id", masks).join(known, "seed")
-                  .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+                  .select("doc_id", "item_id", "item_size", (F.col("at") - F.col("item_at")).alias("shift"))
                   .distinct(), "seed-hits")
 
     # Only documents with a hit are read again, to compare the words around it.
@@ -86,10 +87,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, masks=MASKS, window:
     again = (documents.select("doc_id", "text").join(touched, "doc_id", "left_semi")
              .select("doc_id", hashed_words(F.col("text")).alias("_doc")))
     begin, item_begin = F.greatest(F.col("shift"), F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    common = F.least(F.size("_doc") - begin, F.size("_words") - item_begin)
-    aligned = (again.join(hits, "doc_id").join(items, "item_id").withColumn("common", common)
-               .where(F.col("common") >= min_words))
-    equal = F.zip_with(F.slice("_doc", begin + 1, F.col("common")),
+    common = F.least(F.size("_doc") - begin, F.col("item_size") - item_begin)
+    # A repetitive document has as many hits as words, so each keeps only the words beside its item.
+    beside = (again.join(hits, "doc_id").where(common >= min_words)
+              .select("doc_id", "item_id", "item_size", "shift", common.alias("common"),
+                      F.slice("_doc", begin + 1, common).alias("_part")))
+    aligned = beside.join(sized, ["item_id", "item_size"])
+    equal = F.zip_with(F.col("_part"),
                        F.slice("_words", item_begin + 1, F.col("common")),
                        lambda a, b: (a == b).cast("int"))
     size = F.least(F.lit(window), "common")

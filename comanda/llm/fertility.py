@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -51,6 +52,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
+# The tokenizer gives up on about a million blanks in a row, so longer runs are
+# cut here and their parts encoded one by one.
+_LONG_BLANKS = re.compile(r"(\s{200000})")
+
 _SPACES = (b" ", b"\t", b"\n", b"\x0b", b"\f", b"\r")
 _SYMBOLS = (b"#", b"*", b"$", b"%", b"&", b"|", b"<", b">")
 
@@ -148,7 +153,8 @@ def measure_fertility(documents: DataFrame, vocabulary: str | None = None) -> Da
             words = raw.split()
             counts = (len(words), len(text) - sum(map(raw.count, _SPACES)),
                       sum(map(raw.count, _SYMBOLS)), repeated_lines(text), repeated_words(words))
-            tokens = np.array(encoder.encode_ordinary(text), dtype=np.int32)
+            parts = [text] if len(text) < 200_000 else _LONG_BLANKS.split(text)
+            tokens = np.array([t for part in parts for t in encoder.encode_ordinary(part)], dtype=np.int32)
             if not len(tokens):
                 return (*counts, "other", None, None, None)
             seen = np.unique(tokens, return_counts=True)[1]

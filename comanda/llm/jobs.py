@@ -89,9 +89,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     ``pieces`` lists shard:begin:length of each range of words.
     """
     rows = stored(_table(spark, source_dir, "documents").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("place"), "doc_id", "source",
         word_count(F.col("text")).alias("size")), "document-sizes")
-    return rows.drop("source").join(mixing.mix_rows(rows.drop("doc_id")), "row").select(
+    return rows.drop("source", "place").join(mixing.mix_rows(rows.drop("doc_id")), "row").select(
         "doc_id", "size", "source_size", "target", "taken",
         F.array_join(F.transform("pieces", lambda p: F.concat_ws(":", p["shard"], p["begin"], p["length"])),
                      ",").alias("pieces"))

@@ -45,7 +45,9 @@ def ngram_counts(text: str, buckets: int) -> np.ndarray | None:
     Blanks stand for the words' ends, and no n-gram spans two words. None if
     the text has no letter. ``buckets`` is a power of two.
     """
-    words = _LETTERS.findall(text.lower())
+    # Signs such as fractions and raised digits are no letters, though the pattern takes them.
+    words = [w for w in (w if w.isalpha() else "".join(filter(str.isalpha, w))
+                         for w in _LETTERS.findall(text.lower())) if w]
     if not words:
         return None
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype=np.uint32)

@@ -142,6 +142,9 @@ def mix_rows(rows: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
              seed: int = 1) -> DataFrame:
     """What the mix takes of each row of ``row`` (unique), ``source`` and ``size``.
 
+    The rows of a source are ordered by ``place``, a whole number, by default a
+    hash of ``row``. Where ``row`` depends on files or partitions, give a hash
+    of the content, so that reruns agree.
     Sources in code point order, NULL last, take the ``weights`` in turn. The
     mix holds ``total_share`` times all words. Returns row, source_size, target,
     taken, and pieces: ranges of the row's words (begin, length), each with the
@@ -149,6 +152,8 @@ def mix_rows(rows: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
     to. One small record per source passes through the driver.
     """
     spark = rows.sparkSession
+    if "place" not in rows.columns:
+        rows = rows.withColumn("place", F.xxhash64("row"))
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [int(r["size"]) for r in totals]
@@ -160,15 +165,15 @@ def mix_rows(rows: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
         [(i, r["source"], s, t) for i, (r, s, t) in enumerate(zip(totals, sizes, targets))],
         "number int, source string, source_size long, target double")
     rows = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).select(
-        "row", "number", "size", "source_size", "target")
+        "row", "place", "number", "size", "source_size", "target")
 
     # Place of each row in its source's stream: sums within groups, then over groups.
     groups = max(1, sum(r["n"] for r in totals) // _GROUP_DOCUMENTS)
-    rows = rows.withColumn("grp", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    rows = rows.withColumn("grp", F.pmod("place", F.lit(groups)))
     offsets = (rows.groupBy("number", "grp").agg(F.sum("size").alias("words"))
                .withColumn("offset", F.sum("words").over(
                    W.partitionBy("number").orderBy("grp")) - F.col("words")).drop("words"))
-    within = F.sum("size").over(W.partitionBy("number", "grp").orderBy("row")) - F.col("size")
+    within = F.sum("size").over(W.partitionBy("number", "grp").orderBy("place", "size", "row")) - F.col("size")
     placed = (rows.withColumn("within", within).join(offsets, ["number", "grp"])
               .withColumn("start", F.col("offset") + F.col("within")))
     parts = placed.where("size > 0").select("row", "number", "start", "size", F.explode(F.expr(
@@ -222,8 +227,9 @@ def mix_documents(documents: DataFrame, shard_column: str | None = None, **optio
     """
     columns = [c for c in documents.columns if c != shard_column]
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id())
+                  .withColumn("_place", F.xxhash64(*(c for c in ("doc_id", "text") if c in columns)))
                   .withColumn("_size", word_count(F.col("text"))), "numbered-documents")
-    takes = mix_rows(rows.select(F.col("_row").alias("row"), F.col("source").cast(T.StringType()).alias("source"),
+    takes = mix_rows(rows.select(F.col("_row").alias("row"), F.col("_place").alias("place"), F.col("source").cast(T.StringType()).alias("source"),
                                  F.col("_size").alias("size")), **options)
     takes = takes.where("taken > 0").select(F.col("row").alias("_row"), F.col("pieces").alias("_pieces"))
     copy = "struct(p.turn)" if shard_column is None else "struct(p.turn, p.shard)"

@@ -106,9 +106,11 @@ class QualityModel:
         for start in range(0, len(texts), _BLOCK):
             rows = _unit(self._describe(texts[start:start + _BLOCK], known) @ self.projection)
             cosine = rows @ self.vectors.T
-            best = np.argpartition(-cosine, near - 1, axis=1)[:, :near]
-            weight = np.clip(np.take_along_axis(cosine, best, axis=1), 1e-6, None)
-            scores[start:start + len(rows)] = (weight * self.labels[best]).sum(1) / weight.sum(1)
+            last = -np.partition(-cosine, near - 1, axis=1)[:, near - 1:near]
+            # Neighbours as near as the last one vote as well.
+            weight = np.where(cosine >= last - 1e-6, np.clip(cosine, 1e-6, None), 0.0)
+            scores[start:start + len(rows)] = np.where(
+                rows.any(axis=1), weight @ self.labels / weight.sum(1), self.labels.mean())
         return np.clip(scores, 0.0, 1.0)
 
 
@@ -165,9 +167,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``documents`` with ``quality_score``, 0 to 1.
 
-    Every row is scored over its whole text. NULL and empty texts have no
-    direction: all neighbours are equally far, and the vote is near the
-    sample's own balance. Other columns pass through; a column already named
+    Every row is scored over its whole text. NULL, empty and other texts without
+    a known term have no neighbours and get the sample's share of good labels.
+    All labelled texts as near as the last neighbour vote, so ties don't matter. Other columns pass through; a column already named
     ``quality_score`` is replaced.
     """
     arrays = documents.sparkSession.sparkContext.broadcast(

@@ -93,41 +93,38 @@ def pattern_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return F.aggregate(plain, none, step, lambda seen: seen["spans"])
 
 
-def _weighted(count: Column) -> Column:
-    return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)))).otherwise(0.0)
-
-
 def random_part(body: Column, limit: Column, window: int = WINDOW) -> Column:
     """Start and end, within ``body``, of the windows whose entropy reaches ``limit``.
 
     Covers the first to the last such window; both are NULL if there is none.
     ``body`` is ASCII text.
     """
-    def step(seen: Column, pair: Column) -> Column:
-        enters, leaves = F.ascii(pair["enters"]), F.ascii(pair["leaves"])
-        more = seen["counts"][enters]
-        total = seen["total"] + _weighted(more + 1) - _weighted(more)
-        counts = F.transform(seen["counts"], lambda n, i: n + (i == enters).cast("int"))
-        fewer = more + 1 - (enters != leaves).cast("int") * (more + 1) + F.when(
-            enters != leaves, seen["counts"][leaves]).otherwise(0)
-        total = F.when(pair["leaves"].isNull(), total).otherwise(
-            total + _weighted(fewer - 1) - _weighted(fewer))
-        counts = F.when(pair["leaves"].isNull(), counts).otherwise(
-            F.transform(counts, lambda n, i: n - (i == leaves).cast("int")))
-        n = seen["n"] + 1
-        high = (n >= window) & (F.lit(math.log2(window)) - total / window >= limit)
-        return F.struct(
-            n.alias("n"), total.alias("total"), counts.alias("counts"),
-            F.coalesce(seen["first"], F.when(high, n - window)).alias("first"),
-            F.when(high, n).otherwise(seen["last"]).alias("last"))
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 2)]
+    enters = F.array(*(F.lit(weight[n + 1] - weight[n]) for n in range(window + 1)))
+    leaves = F.array(*(F.lit(weight[max(n - 1, 0)] - weight[n]) for n in range(window + 1)))
+
+    def times(char: Column, text: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, char, F.lit("")))
+
+    def full(seen: Column) -> Column:
+        return F.length(seen["recent"]) == window
+
+    def judged(seen: Column) -> tuple[Column, Column]:
+        """First start and last end of a high window, after the one that ends at ``n``."""
+        high = full(seen) & (F.lit(math.log2(window)) - seen["total"] / window >= limit)
+        return (F.coalesce(seen["first"], F.when(high, seen["n"] - window)).alias("first"),
+                F.when(high, seen["n"]).otherwise(seen["last"]).alias("last"))
+
+    def step(seen: Column, char: Column) -> Column:
+        kept = F.when(full(seen), F.substring(seen["recent"], 2, window)).otherwise(seen["recent"])
+        left = F.when(full(seen), leaves[times(F.left(seen["recent"], F.lit(1)), seen["recent"])]).otherwise(0.0)
+        return F.struct((seen["n"] + 1).alias("n"), (seen["total"] + left + enters[times(char, kept)]).alias("total"),
+                        F.concat(kept, char).alias("recent"), *judged(seen))
 
     start = F.struct(
-        F.lit(0).alias("n"), F.lit(0.0).alias("total"), F.array_repeat(F.lit(0), 128).alias("counts"),
+        F.lit(0).alias("n"), F.lit(0.0).alias("total"), F.lit("").alias("recent"),
         F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    pairs = let(F.split(body, ""), lambda chars: F.zip_with(
-        chars, F.slice(F.concat(F.array_repeat(F.lit(None).cast("string"), window), chars), 1, F.size(chars)),
-        lambda enters, leaves: F.struct(enters.alias("enters"), leaves.alias("leaves"))))
-    return F.aggregate(pairs, start, step, lambda seen: F.struct(seen["first"], seen["last"]))
+    return F.aggregate(F.split(body, ""), start, step, lambda seen: F.struct(*judged(seen)))
 
 
 def _levelled(body: Column, plain: str) -> Column:
@@ -148,7 +145,9 @@ def entropy_spans(text: Column, window: int = WINDOW, classes=CLASSES, allowed=A
         limit = F.lit(classes[-1][1])
         for pattern, bits in reversed(classes[:-1]):
             limit = F.when(span["body"].rlike(pattern), bits).otherwise(limit)
-        return let(random_part(_levelled(span["body"], plain), limit, window), lambda part: F.struct(
+        # The limit is looked up once, not for every window.
+        part = let(limit, lambda bits: random_part(_levelled(span["body"], plain), bits, window))
+        return let(part, lambda part: F.struct(
             (span["start"] + part["first"]).alias("start"), (span["start"] + part["last"]).alias("end"),
             span["body"].alias("body")))
 

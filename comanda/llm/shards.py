@@ -67,7 +67,8 @@ def _assign(rows: DataFrame, hashed: Column, max_bytes: int, text: str, name: st
     total = rows.agg(F.sum("_bytes")).first()[0] or 0
     bits = min(48, max(0, math.ceil(math.log2(max(total, 1) / max_bytes))) + _SPARE_BITS)
     directory = checked_broadcast(shard_directory(rows.select("_hash", "_bytes"), max_bytes, bits))
-    placed = rows.withColumn("cell", _prefix(F.col("_hash"), bits)).join(directory, "cell")
+    placed = rows.withColumn("_cell", _prefix(F.col("_hash"), bits)).join(
+        directory.withColumnRenamed("cell", "_cell"), "_cell")
     done = placed.where("shard is not null").withColumn("shard", F.concat(F.lit(name), "shard"))
     if directory.where("shard is null").isEmpty():
         return done.select(*columns, "shard", "shard_bytes")

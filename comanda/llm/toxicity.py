@@ -170,22 +170,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     return ToxicityModel({x: float(w[i]) for x, i in number.items()}, bias)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with ``toxicity``, the probability that a text is toxic.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``documents`` with ``column``, the probability that a text is toxic.
 
     Every row is scored over its whole text. NULL and empty texts get the
     model's score for a text without known words. Other columns pass through;
-    a column already named ``toxicity`` is replaced.
+    a column already of that name is replaced.
     """
 
     @F.pandas_udf(T.DoubleType())
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return documents.withColumn("toxicity", score("text"))
+    return documents.withColumn(column, score("text"))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The documents scored below ``threshold`` by a model fitted on ``labels``."""
-    scored = score_toxicity(documents, fit_toxicity(documents, labels))
-    return scored.where(F.col("toxicity") < threshold).select(*documents.columns)
+    """The documents scored below ``threshold`` by a model fitted on ``labels``; columns stay as they are."""
+    scored = score_toxicity(documents, fit_toxicity(documents, labels), "_toxic_score")
+    return scored.where(F.col("_toxic_score") < threshold).select(*documents.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Host keys sampled to place the ranges' bounds.
+# About how many host keys are sampled to place the ranges' bounds.
 _BOUNDS_SAMPLE = 4_096
 _LAST = "\U0010ffff"
 _URL = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
@@ -70,16 +70,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     subdomains when the URL's path starts with the rule's path. The rule with
     the longest host wins, then the one with the longest path; of equal rules
     with different verdicts, the last in text order. URLs that no rule fits,
-    also NULL ones, get ``default`` and no rule.
+    also NULL ones, get ``default`` and no rule. Rows with a NULL or repeated
+    ``key`` are judged like others.
     """
-    parsed = pages.select(F.col(key).alias("row"), url_host(F.col(url)).alias("host"),
+    # Keys travel as text: beside rows without one, whole numbers would become floating-point.
+    parsed = pages.select(F.col(key).cast("string").alias("row"), url_host(F.col(url)).alias("host"),
                           url_path(F.col(url)).alias("path"))
     # The row's hash after the host lets a range bound fall inside a busy host.
     hosts = parsed.withColumn("key", F.concat(host_key(F.col("host")), F.lit(" "),
                                               F.lpad(F.hex(F.xxhash64("row", "path")), 16, "0")))
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted(r["key"] for r in hosts.select("key", F.xxhash64("key").alias("h"))
-                    .orderBy("h", "key").limit(_BOUNDS_SAMPLE).collect())
+    share = min(1.0, _BOUNDS_SAMPLE / max(pages.count(), 1))
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = sorted(r["key"] for r in hosts.where(drawn).select("key").collect())
     bounds = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
     @F.pandas_udf(T.IntegerType())
@@ -94,10 +97,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: st
     both = (hosts.select(range_of("key").alias("range"), "key", F.lit(True).alias("is_url"), "row",
                          "host", "path", F.lit(None).cast("string").alias("verdict"))
             .unionByName(ruled.select("range", "key", F.lit(False).alias("is_url"),
-                                      F.lit(None).cast(kind).alias("row"), "host", "path", "verdict")))
+                                      F.lit(None).cast("string").alias("row"), "host", "path", "verdict")))
     ordered = both.repartition(ranges, "range").sortWithinPartitions("range", "key", "is_url")
-    schema = T.StructType([T.StructField("row", kind), *(
-        T.StructField(c, T.StringType()) for c in ("host", "path", "rule", "verdict"))])
-    return ordered.mapInPandas(_sweep, schema).select(
-        F.col("row").alias(key), "host", "path", "rule",
+    swept = ordered.mapInPandas(_sweep, "row string, host string, path string, rule string, verdict string")
+    return swept.select(
+        F.col("row").cast(kind).alias(key), "host", "path", "rule",
         F.coalesce("verdict", F.lit(default)).alias("verdict"))
