@@ -35,20 +35,23 @@ def monthly_history(fact: DataFrame, last_month: int | None = None) -> DataFrame
     """(restaurante_id, t, ventas) with zero-sales months filled in.
 
     ``t`` counts months (year * 12 + month - 1). The history of each
-    restaurant runs from its first month with orders to ``last_month`` (by
-    default the last month in which at least ``MIN_ACTIVE_SHARE`` of all
-    restaurants sold something, so a stray date in the future does not move it).
+    restaurant runs from its first month with orders to ``last_month``. Months
+    before the first and, by default, after the last one in which at least
+    ``MIN_ACTIVE_SHARE`` of all restaurants sold something are left out, so
+    stray dates in the past or future do not move it.
     """
     m = (fact.groupBy("restaurante_id",
                       (F.year("fecha") * 12 + F.month("fecha") - 1).alias("t"))
          .agg(F.sum(F.col("total").cast(SUM_TYPE)).cast("double").alias("ventas")))
     # One row per restaurant and month: stored once, read by every later step.
     m = materialise(m)
-    if last_month is None:
-        active = m.select("restaurante_id").distinct().count() * MIN_ACTIVE_SHARE
-        last_month = (m.groupBy("t").agg(F.countDistinct("restaurante_id").alias("n"))
-                      .where(F.col("n") >= active).agg(F.max("t")).first()[0])
-    m = m.where(F.col("t") <= F.lit(last_month))
+    # A single restaurant never opens or ends the history, unless there is only one.
+    known = m.select("restaurante_id").distinct().count()
+    active = max(known * MIN_ACTIVE_SHARE, min(2, known))
+    first, last = (m.groupBy("t").count().where(F.col("count") >= active)
+                   .agg(F.min("t"), F.max("t")).first())
+    m = m.where(F.col("t").between(F.lit(first), F.lit(last if last_month is None else last_month)))
+    last_month = last if last_month is None else last_month
     spans = m.groupBy("restaurante_id").agg(F.min("t").alias("_first"))
     grid = spans.select("restaurante_id",
                         F.explode(F.sequence("_first", F.lit(last_month))).alias("t"))

@@ -36,6 +36,7 @@ from comanda.sources import catalog, jdbc
 from comanda.sources.staging import read_staged_tables, stage_tables
 from comanda.sources.store import ParquetStore
 from comanda.sources.tables import as_text, read_operational, read_order_updates, read_table
+from comanda.streaming import sessions
 from comanda.streaming.state import OrderState
 from comanda.streaming.upsert import table_stream, run_until_caught_up
 
@@ -520,3 +521,9 @@ def active_users_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = fresh_dir(spark, "daily-users")
     audience.daily_users(_complete_orders(spark, source_dir)).write.parquet(stored)
     return audience.active_users(spark.read.parquet(stored))
+
+
+def streaming_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that a user places shortly after one another, as sessions, from the order stream."""
+    stream = sessions.order_stream(spark, f"{source_dir}/food_orders.parquet")
+    return sessions.order_sessions(sessions.collect_orders(stream, fresh_dir(spark, "order-sessions")))
