@@ -38,6 +38,12 @@ SIMILAR_PERCENT = 75
 COMMON_SAMPLE = 16_000
 COMMON_FROM = 5
 
+# One set in so many is counted to find blocks that many sets share, and how many
+# counted sets make such a block. Its entries are numbered in parts of about _PART_ENTRIES.
+_COUNTED_SHARE = 64
+_CROWDED_FROM = 16
+_PART_ENTRIES = 50_000
+
 _SMALLEST_BAND = 6
 
 # 64-bit words of the brief sketch that blocks carry; no sketch is narrower.
@@ -185,6 +191,45 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Dat
         "similar-pairs")
 
 
+def _crowded_blocks(offered: DataFrame) -> DataFrame:
+    """Keys of blocks that many entries share, with the parts to number them in.
+
+    A share of the entries is counted. That decides only how the work is split,
+    never the result.
+    """
+    counted = offered.where(F.pmod(F.xxhash64("entry", F.lit(2)), F.lit(_COUNTED_SHARE)) == 0)
+    return checked_broadcast(counted.groupBy("key").count().where(F.col("count") >= _CROWDED_FROM).select(
+        "key", F.ceil(F.col("count") * _COUNTED_SHARE / _PART_ENTRIES + 1).alias("parts")))
+
+
+def _shared_blocks(offered: DataFrame) -> DataFrame:
+    """Entries of every block that two or more share, numbered from 1, with the least one as hub.
+
+    A crowded block is numbered part by part, so no task gets all of it. Its
+    numbers may leave one out.
+    """
+    part = F.pmod(F.xxhash64("entry", F.lit(3)), F.coalesce("parts", F.lit(1)))
+    order = W.partitionBy("key", "part").orderBy("entry")
+    numbered = stored(
+        offered.join(_crowded_blocks(offered), "key", "left").withColumn("part", part)
+        .select("key", "part", "parts", "entry", "n", "idle", F.row_number().over(order).alias("place"),
+                F.first(F.struct("entry", "n", "idle")).over(order).alias("hub"),
+                F.lag("entry").over(order).alias("before"), F.lead("entry").over(order).alias("after"))
+        .where("before is not null or after is not null or parts is not null").drop("before", "after"),
+        "shared-blocks")
+    block = W.partitionBy("key")
+    parts = checked_broadcast(
+        numbered.where("parts is not null").groupBy("key", "part").agg(
+            F.min("hub").alias("least"), F.count("*").alias("entries"))
+        .select("key", "part", F.min("least").over(block).alias("least"),
+                (F.sum("entries").over(block.orderBy("part")) - F.col("entries") + 1).alias("skipped")))
+    hub = F.coalesce("least", "hub")
+    place = F.when(F.col("entry") == hub["entry"], 1).otherwise(F.col("place") + F.coalesce("skipped", F.lit(0)))
+    return numbered.join(parts, ["key", "part"], "left").select(
+        "key", "entry", "n", "idle", place.alias("place"), hub["entry"].alias("hub"),
+        hub["n"].alias("hub_n"), hub["idle"].alias("hub_idle"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``documents``.
 
@@ -200,17 +245,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                                .where("doc_id != entry").select("doc_id").distinct())
     single = filled.join(copies, "doc_id", "left_anti")
 
-    # Blocks that two or more entries share, each with its entries in order.
-    order = W.partitionBy("key").orderBy("entry")
     offered = (single.select(F.explode("keys").alias("key"), "doc_id", "n", F.lit(False).alias("idle"))
                .unionByName(single.select(F.explode("idle").alias("key"), "doc_id", "n", F.lit(True).alias("idle"))))
-    shared = stored(
-        offered.select("key", F.col("doc_id").alias("entry"), F.col("n").cast("int"), "idle")
-        .select("key", "entry", "n", "idle", F.row_number().over(order).alias("place"),
-                *(F.first(c).over(order).alias(f"hub{end}") for c, end in
-                  (("entry", ""), ("n", "_n"), ("idle", "_idle"))),
-                F.lag("entry").over(order).alias("before"), F.lead("entry").over(order).alias("after"))
-        .where("before is not null or after is not null").drop("before", "after"), "shared-blocks")
+    shared = _shared_blocks(offered.select("key", F.col("doc_id").alias("entry"), F.col("n").cast("int"), "idle"))
 
     sketches = described.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"])
     briefs = described.select(F.col("doc_id").alias("entry"), "brief").dropDuplicates(["entry"])
