@@ -4,10 +4,8 @@ The change feed is merged with the streaming upsert in "available now" mode:
 each run applies exactly the change files it has not applied before (the
 stream checkpoint records them) and stops. Progress therefore survives a stop
 at any point, and a late file is picked up by the next run whatever the times
-inside it. After the merge the catalog is brought in line with the committed
-state: the history and fact tables are partitioned by order bucket, and each
-partition points at the bucket's current folder, so the report views see the
-new state at once.
+inside it. After the merge the catalog's order history and fact are pointed at
+the committed state, so the report views see it at once.
 """
 
 from __future__ import annotations
@@ -19,38 +17,12 @@ from comanda.sources import catalog
 from comanda.streaming.state import OrderState
 from comanda.streaming.upsert import run_until_caught_up, table_stream
 
-FACT_DDL = ("pedido_id bigint, user_id string, restaurante_id bigint, producto_id bigint, "
-            "fecha date, total decimal(10,2), bucket int")
-HISTORY_DDL = ("id bigint, user_id string, restaurant_id bigint, product_id bigint, "
-               "total_price decimal(10,2), order_status string, pick_in_site boolean, "
-               "order_date timestamp_ntz, changed_at timestamp_ntz, bucket int")
-
-
-def _sync_bucketed_table(spark: SparkSession, table: str, ddl: str, location: str,
-                         folders: dict[int, str]) -> None:
-    """Point each bucket partition of ``table`` at its current folder."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-              f"PARTITIONED BY (bucket) LOCATION '{location}'")
-    current = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for k, path in sorted(folders.items()):
-        if k in current:
-            spark.sql(f"ALTER TABLE {table} PARTITION (bucket={k}) SET LOCATION '{path}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION (bucket={k}) LOCATION '{path}'")
-    for k in sorted(current - set(folders)):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (bucket={k})")
-    spark.sql(f"REFRESH TABLE {table}")
-
-
 def publish_state(spark: SparkSession, state: OrderState, db: str,
                   products: DataFrame, restaurants: DataFrame) -> None:
     """Expose the committed state in the catalog and refresh the report views."""
-    c = state.latest_commit()
     catalog.ensure_database(spark, db, f"{state.root}/catalog")
-    _sync_bucketed_table(spark, f"{db}.order_history", HISTORY_DDL,
-                         f"{state.root}/catalog/order_history", c["history"])
-    _sync_bucketed_table(spark, f"{db}.fact_pedidos", FACT_DDL,
-                         f"{state.root}/catalog/fact_pedidos", c["fact"])
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.order_history AS {state.history_sql()}")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.fact_pedidos AS {state.fact_sql()}")
     for name, dim in (("dim_producto", star.product_dimension(products)),
                       ("dim_restaurante", star.restaurant_dimension(restaurants))):
         dim.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{name}")
@@ -58,7 +30,7 @@ def publish_state(spark: SparkSession, state: OrderState, db: str,
 
 
 def merge_changes(spark: SparkSession, orders: DataFrame, changes_path: str,
-                  state_root: str, buckets: int = 32) -> OrderState:
+                  state_root: str, buckets: int | None = None) -> OrderState:
     """Create the state from ``orders`` on the first run, then apply new change files.
 
     ``changes_path`` is one Parquet file or a folder of them.

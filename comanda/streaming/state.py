@@ -1,26 +1,29 @@
 """The stored order state that change batches are merged into.
 
-Three tables live under one root folder, all keyed by order id:
-
-* ``history`` - the typed current version of every order (order history);
-* ``fact``    - the ``fact_pedidos`` rows of those versions (complete ones);
-* ``monthly`` - sales and order count per month over the fact.
-
-History and fact are split into ``buckets`` by a hash of the order id. A batch
-of changes rewrites only the buckets its ids fall into, into a new version
-folder; the other buckets keep their files. The monthly table is updated by
-deltas: the old fact rows of the changed ids leave their months and the new
-ones enter theirs, so a changed order moves between months and never counts
-twice. Work per batch is proportional to the touched buckets, not to the whole
-history.
-
-A batch becomes visible only when its commit record is written: one small
-JSON folder per version under ``_commits`` that lists the current folder of
-every bucket, the monthly table, and the stream and id of the last applied batch.
-A batch that stops half-way leaves no commit record, and re-running it overwrites
-its own partial version folder; a batch id at or below the last committed one of
-the same stream is skipped, so no batch is applied twice. A stream that lost its
-checkpoint counts from 0 again under a new name, so its batches are applied.
+Under one root folder lie:
+
+* ``history`` - the typed current version of every order at the last merge, and
+  ``fact``, the ``fact_pedidos`` rows of those versions (complete ones);
+* ``changes`` - per batch since then, the orders it changed: new and old version;
+* ``monthly`` - sales and order count per month over the current fact;
+* ``unassigned`` - change rows without an order id.
+
+A batch writes only the orders that it changes. Readers put the newest change of
+an order in place of its merged row. Once the changes reach a share of the
+merged rows, or many batches have come in, they are merged into new ``history`` and
+``fact`` folders. History and fact are split into buckets by a hash of the
+order id, as many as their size asks for, so a batch reads only the buckets
+that its ids fall into.
+
+Old versions leave their month in the monthly table and new ones enter theirs,
+so a changed order moves between months and never counts twice.
+
+A batch becomes visible only when its commit record is written: a small JSON
+folder per version under ``_commits``. A batch that stops half-way leaves no
+record, and re-running it overwrites its own partial folders; a batch id at or below
+the last committed one of the same stream is skipped, so no batch is applied
+twice. A stream that lost its checkpoint counts from 0 again under a new name,
+so its batches are applied.
 """
 
 from __future__ import annotations
@@ -35,98 +38,110 @@ from comanda.sources import files
 
 SUM_TYPE = T.DecimalType(38, 2)
 
+# Orders per bucket of the merged tables; small tables get one bucket per core.
+BUCKET_ORDERS = 20_000_000
 
-class OrderState:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), int(buckets)
+# Changes are merged once they reach this share of the merged orders, or so many batches.
+MERGE_SHARE = 0.2
+MERGE_BATCHES = 100
 
-    # -- layout -----------------------------------------------------------------
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("id")), F.lit(self.buckets)).cast("int")
+_VERSION_COLUMNS = ["_is_change", "changed_at", *versions.VALUE_COLUMNS]
+_HISTORY_COLUMNS = ["id", *_VERSION_COLUMNS]
+_FACT_SOURCES = {"pedido_id": "id", "user_id": "user_id", "restaurante_id": "restaurant_id",
+                 "producto_id": "product_id", "fecha": "order_date", "total": "total_price"}
 
-    def _latest_by_bucket(self, candidates: DataFrame) -> DataFrame:
-        """Current versions, computed after one shuffle by bucket.
 
-        The shuffle by bucket both groups each id (the bucket is a function of
-        the id) and lays the rows out so that each bucket is written by one
-        task, as one file per table. Exact repeated rows are removed first, so
-        copies of one order - however many - never pile up in one bucket's task.
-        """
-        by_bucket = candidates.distinct().withColumn("bucket", self._bucket()).repartition(
-            self.buckets, "bucket")
-        return versions.latest(by_bucket, keys=("bucket", "id")).drop("_is_change")
+class OrderState:
+    """Orders under ``root``; ``buckets`` overrides the number that their size asks for."""
 
+    COMMITS_PER_BLOCK = 1000
+    _COMMIT_SCHEMA = ("version long, stream string, batch_id long, base long, buckets int, "
+                      "orders long, changed long, monthly long")
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self._made: set[str] = set()      # folders that this object wrote
+        self._outdated: set[str] = set()  # those of them that the last merge replaced
+
+    # -- layout -----------------------------------------------------------------
     def _dir(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version:012d}"
+        return f"{self.root}/{table}/v={version}"
+
+    def _write(self, df: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(by) if by else writer).parquet(folder)
+        self._made.add(folder)
+        return self.spark.read.parquet(folder)
+
+    @staticmethod
+    def _bucket(buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
     # -- commit records ---------------------------------------------------------------
     def latest_commit(self) -> dict | None:
-        """The last committed version: its number, batch id and table folders.
+        """The last committed version.
 
-        A commit folder counts once Spark has finished writing it (its
-        ``_SUCCESS`` marker exists); only that one folder is read. Commit
-        folders are grouped in blocks of versions, and only the newest block
-        with a finished commit is listed, so finding the latest commit does
-        not slow down as batches accumulate.
+        A commit folder counts once Spark has finished writing it. Commit
+        folders are grouped in blocks of versions and looked through from the
+        newest, so this does not slow down as batches accumulate.
         """
         commits = f"{self.root}/_commits"
-        blocks = sorted((n for n in files.child_names(self.spark, commits)
-                         if n.startswith("block=")), reverse=True)
-        latest = None
-        for block in blocks:
-            done = sorted(n for n in files.child_names(self.spark, f"{commits}/{block}")
-                          if n.startswith("version=")
-                          and files.exists(self.spark, f"{commits}/{block}/{n}/_SUCCESS"))
-            if done:
-                latest = f"{commits}/{block}/{done[-1]}"
-                break
-        if latest is None:
-            return None
-        rows = self.spark.read.schema(self._COMMIT_SCHEMA).json(latest).collect()
-        first = rows[0]  # one row per bucket, bounded by the bucket count
-        return {
-            "version": int(first["version"]),
-            "stream": first["stream"],
-            "batch_id": int(first["batch_id"]),
-            "monthly": first["monthly"],
-            "history": {int(r["bucket"]): r["history"] for r in rows},
-            "fact": {int(r["bucket"]): r["fact"] for r in rows if r["fact"]},
-        }
-
-    COMMITS_PER_BLOCK = 1000
-    _COMMIT_SCHEMA = ("version long, stream string, batch_id long, bucket int, history string, "
-                      "fact string, monthly string")
-
-    def _commit(self, version: int, stream: str, batch_id: int, history: dict, fact: dict,
-                monthly: str) -> None:
-        rows = [(version, stream, batch_id, k, history[k], fact.get(k), monthly)
-                for k in sorted(history)]
-        (self.spark.createDataFrame(rows, self._COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
+        for block in sorted(files.child_names(self.spark, commits), reverse=True):
+            for name in sorted(files.child_names(self.spark, f"{commits}/{block}"), reverse=True):
+                if files.exists(self.spark, f"{commits}/{block}/{name}/_SUCCESS"):
+                    return self.spark.read.schema(self._COMMIT_SCHEMA).json(
+                        f"{commits}/{block}/{name}").first().asDict()
+        return None
+
+    def _commit(self, record: dict) -> None:
+        version = record["version"]
+        (self.spark.createDataFrame([record], self._COMMIT_SCHEMA).coalesce(1).write.mode("overwrite")
          .json(f"{self.root}/_commits/block={version // self.COMMITS_PER_BLOCK:09d}"
                f"/version={version:012d}"))
 
     # -- reading --------------------------------------------------------------------
-    def history(self) -> DataFrame:
+    def _current_sql(self, table: str, key: str, columns: dict[str, str], rule: str) -> str:
+        """Rows of a merged table, with the newest changes in place of theirs."""
         c = self.latest_commit()
-        return self.spark.read.parquet(*c["history"].values()).withColumn("bucket", self._bucket())
+        merged = f"SELECT {', '.join(columns)} FROM parquet.`{self._dir(table, c['base'])}`"
+        if c["version"] == c["base"]:
+            return merged
+        newest = (f"SELECT id AS {key}, max(new) AS new FROM parquet.`{self.root}/changes/base={c['base']}` "
+                  f"WHERE v <= {c['version']} GROUP BY id")
+        return (f"WITH newest AS ({newest}) {merged} LEFT ANTI JOIN newest USING ({key}) UNION ALL "
+                f"SELECT {', '.join(f'{source} AS {name}' for name, source in columns.items())} "
+                f"FROM newest WHERE {rule}")
+
+    def history_sql(self) -> str:
+        """Spark SQL for the typed current version of every order."""
+        return self._current_sql("history", "id", {
+            "id": "id", **{c: f"new.{c}" for c in _VERSION_COLUMNS}}, "true")
+
+    def fact_sql(self) -> str:
+        """Spark SQL for the current ``fact_pedidos`` rows."""
+        columns = {name: f"new.{source}" for name, source in _FACT_SOURCES.items()}
+        rule = " AND ".join(f"{c} IS NOT NULL" for n, c in columns.items() if n != "pedido_id")
+        return self._current_sql("fact", "pedido_id", {
+            **columns, "pedido_id": "pedido_id", "fecha": "CAST(new.order_date AS DATE)"}, rule)
+
+    def history(self) -> DataFrame:
+        return self.spark.sql(self.history_sql())
 
     def fact(self) -> DataFrame:
-        c = self.latest_commit()
-        if not c["fact"]:
-            return self._empty_fact()
-        return self.spark.read.parquet(*c["fact"].values())
+        return self.spark.sql(self.fact_sql())
 
     def monthly(self) -> DataFrame:
         """(anio, mes, total_ventas double, num_pedidos) over the current fact."""
-        c = self.latest_commit()
-        m = self.spark.read.parquet(c["monthly"])
+        m = self.spark.read.parquet(self._dir("monthly", self.latest_commit()["monthly"]))
         return (m.select("anio", "mes", F.col("_ventas").cast("double").alias("total_ventas"),
                          "num_pedidos").orderBy("anio", "mes"))
 
-    def _empty_fact(self) -> DataFrame:
-        return self.spark.createDataFrame(
-            [], "pedido_id bigint, user_id string, restaurante_id bigint, producto_id bigint, "
-                "fecha date, total decimal(10,2)")
+    def unassigned(self) -> DataFrame:
+        """Change rows that arrived without an order id, set aside for numbering.
+
+        Rows that two streams delivered are in it once for each ``stream``.
+        """
+        return self.spark.read.parquet(f"{self.root}/unassigned")
 
     # -- writing ------------------------------------------------------------------------
     @staticmethod
@@ -136,29 +151,19 @@ class OrderState:
                      .alias("_ventas"),
                      (F.count(F.lit(1)) * F.lit(sign)).alias("num_pedidos")))
 
-    def _write_buckets(self, versions_df: DataFrame, version: int
-                       ) -> tuple[dict, dict, DataFrame]:
-        """Write history and fact of the given (bucketed) versions.
+    def _write_merged(self, candidates: DataFrame, version: int, orders: int) -> tuple[DataFrame, int]:
+        """Write history and fact of the latest versions; returns the facts and the bucket count.
 
-        The fact is derived from the history as written, so the versions are
-        computed once. Returns the bucket folders of both tables (listed, not
-        scanned) and the written history.
+        One shuffle by bucket both groups each id and lays the rows out, so each
+        bucket is one file. Exact repeats are removed first, so copies of one
+        order never pile up in one bucket's task.
         """
-        hdir, fdir = self._dir("history", version), self._dir("fact", version)
-        versions_df.write.mode("overwrite").partitionBy("bucket").parquet(hdir)
-        written = self.spark.read.parquet(hdir)
-        fact_df = written.where(versions.complete(written)).select(
-            F.col("id").alias("pedido_id"), "user_id",
-            F.col("restaurant_id").alias("restaurante_id"),
-            F.col("product_id").alias("producto_id"),
-            F.col("order_date").cast("date").alias("fecha"),
-            F.col("total_price").alias("total"), "bucket")
-        fact_df.write.mode("overwrite").partitionBy("bucket").parquet(fdir)
-        hist = {int(n.split("=")[1]): f"{hdir}/{n}"
-                for n in files.child_names(self.spark, hdir) if n.startswith("bucket=")}
-        facts = {int(n.split("=")[1]): f"{fdir}/{n}"
-                 for n in files.child_names(self.spark, fdir) if n.startswith("bucket=")}
-        return hist, facts, written.drop("bucket")
+        buckets = self.buckets or max(self.spark.sparkContext.defaultParallelism, -(-orders // BUCKET_ORDERS))
+        by_bucket = candidates.distinct().withColumn("bucket", self._bucket(buckets)).repartition(buckets, "bucket")
+        history = self._write(versions.latest(by_bucket, keys=("bucket", "id")),
+                              self._dir("history", version), "bucket")
+        # The fact has no bucket folders: it is read whole, and joined by order id.
+        return self._write(versions.facts_of(history), self._dir("fact", version)), buckets
 
     def initialise(self, orders: DataFrame) -> None:
         """Version 0 from the order table (exact repeats once), unless state exists."""
@@ -166,11 +171,11 @@ class OrderState:
             return
         base = versions.as_candidates(orders, orders.limit(0).withColumn(
             "changed_at", F.lit(None).cast("timestamp_ntz")))
-        cur = self._latest_by_bucket(versions.typed(base))
-        hist, fact, written = self._write_buckets(cur, 0)
-        monthly_dir = self._dir("monthly", 0)
-        self._monthly_of(versions.facts_of(written), 1).write.mode("overwrite").parquet(monthly_dir)
-        self._commit(0, "", -1, hist, fact, monthly_dir)
+        count = orders.count()
+        fact, buckets = self._write_merged(versions.typed(base), 0, count)
+        self._write(self._monthly_of(fact, 1), self._dir("monthly", 0))
+        self._commit({"version": 0, "stream": "", "batch_id": -1, "base": 0, "buckets": buckets,
+                      "orders": count, "changed": 0, "monthly": 0})
 
     def apply(self, changes: DataFrame, batch_id: int, stream: str = "direct") -> None:
         """Merge one batch of change rows (order_updates layout).
@@ -187,44 +192,54 @@ class OrderState:
             f"{self.root}/unassigned/stream={stream}/batch={batch_id:012d}")
 
         incoming = versions.as_candidates(changes.limit(0).drop("changed_at"), changes)
-        incoming = versions.typed(incoming).withColumn("bucket", self._bucket())
-        incoming = materialise(incoming)
-        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-        if not touched:
-            self._commit(version, stream, batch_id, c["history"], c["fact"], c["monthly"])
-            return
-
-        old_paths = [c["history"][k] for k in touched if k in c["history"]]
-        old = (self.spark.read.parquet(*old_paths).withColumn("_is_change",
-                                                              F.col("changed_at").isNotNull()
-                                                              .cast("int"))
-               if old_paths else None)
-        cols = versions.ORDER_COLUMNS + ["changed_at", "_is_change"]
-        merged_in = incoming.select(*cols) if old is None else \
-            old.select(*cols).unionByName(incoming.select(*cols))
-        hist_new, fact_new, merged = self._write_buckets(self._latest_by_bucket(merged_in), version)
-        history = {**c["history"], **hist_new}
-        fact = {k: v for k, v in c["fact"].items() if k not in touched}
-        fact.update(fact_new)
-
-        ids = checked_broadcast(incoming.select("id").distinct())
-        before = self._monthly_of(versions.facts_of(old.join(ids, "id", "left_semi")), -1) \
-            if old is not None else None
-        after = self._monthly_of(versions.facts_of(merged.join(ids, "id", "left_semi")), 1)
-        parts = self.spark.read.parquet(c["monthly"]).unionByName(after)
-        if before is not None:
-            parts = parts.unionByName(before)
-        monthly = (parts.groupBy("anio", "mes")
-                   .agg(F.sum("_ventas").cast(SUM_TYPE).alias("_ventas"),
-                        F.sum("num_pedidos").alias("num_pedidos"))
-                   .where(F.col("num_pedidos") != 0))
-        monthly_dir = self._dir("monthly", version)
-        monthly.write.mode("overwrite").parquet(monthly_dir)
-        self._commit(version, stream, batch_id, history, fact, monthly_dir)
-
-    def unassigned(self) -> DataFrame:
-        """Change rows that arrived without an order id, set aside for numbering.
-
-        Rows that two streams delivered are in it once for each ``stream``.
+        incoming = materialise(versions.latest(versions.typed(incoming)).select(*_HISTORY_COLUMNS))
+        ids = checked_broadcast(incoming.select("id"))
+        touched = [r[0] for r in incoming.select(self._bucket(c["buckets"])).distinct().collect()]
+        stored = self.spark.read.parquet(self._dir("history", c["base"])).where(
+            F.col("bucket").isin(touched)).select(*_HISTORY_COLUMNS)
+        folder = f"{self.root}/changes/base={c['base']}"
+        if c["version"] > c["base"]:
+            stored = stored.unionByName(self.spark.read.parquet(folder).where(
+                F.col("v") <= c["version"]).select("id", "new.*"))
+
+        # Old and new version side by side, for the orders that this batch changes.
+        seen = stored.join(ids, "id", "left_semi").withColumn("_old", F.lit(True)).unionByName(
+            incoming.withColumn("_old", F.lit(False)))
+        value = F.struct(*_VERSION_COLUMNS)
+        changed = self._write(
+            seen.groupBy("id").agg(F.max(value).alias("new"), F.max(F.when(F.col("_old"), value)).alias("old"))
+            .where(~F.col("new").eqNullSafe(F.col("old"))), f"{folder}/v={version}")
+
+        monthly = self.spark.read.parquet(self._dir("monthly", c["monthly"]))
+        for side, sign in (("old", -1), ("new", 1)):
+            monthly = monthly.unionByName(self._monthly_of(
+                versions.facts_of(changed.select("id", f"{side}.*")), sign))
+        self._write(monthly.groupBy("anio", "mes").agg(
+            F.sum("_ventas").cast(SUM_TYPE).alias("_ventas"), F.sum("num_pedidos").alias("num_pedidos"))
+            .where(F.col("num_pedidos") != 0), self._dir("monthly", version))
+        c |= {"version": version, "stream": stream, "batch_id": batch_id, "monthly": version,
+              "changed": c["changed"] + changed.count()}
+        self._commit(c)
+        if c["changed"] > MERGE_SHARE * c["orders"] or version - c["base"] >= MERGE_BATCHES:
+            self.merge()
+
+    def merge(self) -> None:
+        """Merge the changes since the last merge into new history and fact folders.
+
+        Readers may still use the replaced folders until the next merge, which
+        removes them. Folders from earlier runs are never removed; those of
+        versions below the ``base`` of the latest commit are no longer read.
         """
-        return self.spark.read.parquet(f"{self.root}/unassigned")
+        c = self.latest_commit()
+        if c["version"] == c["base"]:
+            return
+        version, current = c["version"] + 1, self.history()
+        orders = c["orders"] + c["changed"]
+        _, buckets = self._write_merged(current, version, orders)
+        self._commit(c | {"version": version, "base": version, "buckets": buckets, "changed": 0,
+                          "orders": orders})
+        for folder in self._outdated:
+            files.remove(self.spark, folder)
+        current_folders = {self._dir("history", version), self._dir("fact", version),
+                           self._dir("monthly", c["monthly"])}
+        self._outdated, self._made = self._made - current_folders, self._made & current_folders

@@ -8,6 +8,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from comanda import schemas
 from comanda.operators import reports, versions
@@ -180,3 +181,38 @@ def test_hand_worked_change_feed(spark, scratch_dir):
         assert sorted((i, str(t)) for i, t in fact) == [(1, "60.00"), (3, "50.00"), (4, "70.00")]
     assert [tuple(r) for r in jobs.streaming_sales_by_month(spark, source).collect()] == [
         (2024, 1, 110.0, 2), (2024, 2, 70.0, 1)]
+
+
+def test_a_batch_writes_only_what_it_changes(spark, sf0001, scratch_dir):
+    """Small batches add their own rows; a merge keeps the result and drops what the one before replaced."""
+    orders = spark.read.parquet(f"{sf0001}/food_orders.parquet")
+    ids = [r[0] for r in orders.where("id is not null").select("id").distinct().orderBy("id").limit(40).collect()]
+    root = f"{scratch_dir}/small"
+    state = OrderState(spark, root)
+    state.initialise(orders)
+
+    def change(status: str, hour: int):
+        rows = [(i, "user001", 1, 1, "9.50", status, True, "2024-03-01 10:00:00", dt.datetime(2030, 1, 1, hour))
+                for i in ids]
+        return spark.createDataFrame(rows, schemas.ORDER_UPDATES)
+
+    state.apply(change("listo", 1), 0)
+    state.apply(change("entregado", 2), 1)
+    state.apply(change("tarde", 1), 2)  # recorded before the last one: changes nothing
+    written = [spark.read.parquet(f"{root}/changes/base=0/v={v}").count() for v in (1, 2, 3)]
+    assert written == [len(ids), len(ids), 0]
+    assert os.listdir(f"{root}/history") == ["v=0"]
+
+    def result():
+        rows = state.history().where(F.col("id").isin(ids)).select("order_status").distinct().collect()
+        return [r[0] for r in rows], state.fact().count(), sorted(map(tuple, state.monthly().collect()))
+
+    once = result()
+    assert once[0] == ["entregado"]
+    state.merge()
+    assert result() == once and state.latest_commit()["base"] == 4
+    state.apply(change("cancelado", 3), 3)
+    state.merge()
+    assert result()[0] == ["cancelado"]
+    assert sorted(os.listdir(f"{root}/history")) == ["v=4", "v=6"]
+    assert os.listdir(f"{root}/changes/base=0") == []
