@@ -88,7 +88,7 @@ def status_steps(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the reports above.
-_VERSIONS_CTE_SQL = r"""
+VERSIONS_CTE_SQL = r"""
 raw AS (
   SELECT DISTINCT *, CAST(NULL AS TIMESTAMP) AS changed_at FROM food_orders
   UNION ALL SELECT DISTINCT * FROM order_updates WHERE id IS NOT NULL),
@@ -99,7 +99,7 @@ v AS (SELECT id, user_id, restaurant_id, product_id,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?)?')
          THEN TRY_CAST(trim(order_date) AS TIMESTAMP) END AS ts, changed_at FROM raw)"""
 
-SALES_AS_KNOWN_SQL = "WITH " + _VERSIONS_CTE_SQL + """,
+SALES_AS_KNOWN_SQL = "WITH " + VERSIONS_CTE_SQL + """,
 cut AS (SELECT DISTINCT CAST(date_trunc('month', changed_at) + INTERVAL 1 MONTH AS DATE) AS c FROM order_updates),
 known AS (SELECT c, v.*, ROW_NUMBER() OVER (PARTITION BY c, id ORDER BY changed_at DESC NULLS LAST,
     user_id DESC NULLS LAST, restaurant_id DESC NULLS LAST, product_id DESC NULLS LAST, amount DESC NULLS LAST,
@@ -110,7 +110,7 @@ SELECT c AS fecha_corte, CAST(year(ts) AS INTEGER) AS anio, CAST(month(ts) AS IN
 FROM known WHERE n = 1 AND user_id IS NOT NULL AND amount IS NOT NULL AND ts < c GROUP BY ALL
 """
 
-STATUS_STEPS_SQL = "WITH " + _VERSIONS_CTE_SQL + """,
+STATUS_STEPS_SQL = "WITH " + VERSIONS_CTE_SQL + """,
 s AS (SELECT restaurant_id, order_status, LAG(order_status) OVER w AS previous, ROW_NUMBER() OVER w AS n FROM v
   WINDOW w AS (PARTITION BY id ORDER BY changed_at NULLS FIRST, user_id NULLS FIRST, restaurant_id NULLS FIRST,
     product_id NULLS FIRST, amount NULLS FIRST, order_status NULLS FIRST, pick_in_site NULLS FIRST, ts NULLS FIRST))

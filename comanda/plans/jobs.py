@@ -19,6 +19,7 @@ from comanda.operators import (
     activity,
     audience,
     cube,
+    customers,
     forecast,
     generate,
     integrity,
@@ -26,6 +27,7 @@ from comanda.operators import (
     reports,
     service,
     star,
+    statements,
     versions,
 )
 from comanda.operators.cleaning import clean_orders
@@ -527,3 +529,28 @@ def streaming_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that a user places shortly after one another, as sessions, from the order stream."""
     stream = sessions.order_stream(spark, f"{source_dir}/food_orders.parquet")
     return sessions.order_sessions(sessions.collect_orders(stream, fresh_dir(spark, "order-sessions")))
+
+
+# -- customers and owners -------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users scored by how recently, how often and for how much they order."""
+    return customers.customer_segments(_fact(spark, source_dir, "date"))
+
+
+def dishes_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of dishes that users order together, compared with chance."""
+    return customers.dishes_ordered_together(_fact(spark, source_dir, "date"))
+
+
+def recommend_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten restaurants for each user to try, learned from users with the same taste."""
+    return customers.recommend_restaurants(_fact(spark, source_dir, "date"),
+                                           read_table(spark, source_dir, "restaurants"))
+
+
+def owner_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per restaurant owner, issued once, with later corrections as adjustments."""
+    periods = past.order_periods(read_table(spark, source_dir, "food_orders"), read_order_updates(spark, source_dir))
+    return statements.issue(statements.owner_statements(periods, read_table(spark, source_dir, "restaurants")),
+                            fresh_dir(spark, "owner-statements"))
