@@ -49,6 +49,25 @@ def test_recommendations_find_a_held_out_restaurant(spark):
     assert hits > 75 and hits > by_popularity
 
 
+def test_recommendations_are_scored_where_the_visits_lie(spark, monkeypatch):
+    """What is similar to each visit never travels, and a user may go on in the next Arrow batch."""
+    rng = random.Random(5)
+    fact = spark.createDataFrame([(i, f"u{rng.randrange(40)}", rng.randrange(30), 1, DAY, Decimal(10))
+                                  for i in range(600)], FACT)
+    places = spark.createDataFrame([(i, f"r{i}", True) for i in range(30)], "id long, name string, is_available boolean")
+    got = customers.recommend_restaurants(fact, places)
+    assert "hashpartitioning(user_id" not in got._jdf.queryExecution().executedPlan().toString()
+    expected = sorted(map(tuple, got.collect()))
+    assert expected
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(map(tuple, customers.recommend_restaurants(fact, places).collect())) == expected
+        monkeypatch.setattr(customers, "BROADCAST_LISTS", 0)
+        assert sorted(map(tuple, customers.recommend_restaurants(fact, places).collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_issued_statements_stay(spark, scratch_dir):
     folder = f"{scratch_dir}/statements"
     columns = "owner_id string, anio int, mes int, ventas int, ajustes int"
