@@ -39,7 +39,7 @@ from comanda.sources import files
 SUM_TYPE = T.DecimalType(38, 2)
 
 # Orders per bucket of the merged tables; small tables get one bucket per core.
-BUCKET_ORDERS = 20_000_000
+BUCKET_ORDERS = 2_000_000
 
 # Changes are merged once they reach this share of the merged orders, or so many batches.
 MERGE_SHARE = 0.2
@@ -154,12 +154,11 @@ class OrderState:
     def _write_merged(self, candidates: DataFrame, version: int, orders: int) -> tuple[DataFrame, int]:
         """Write history and fact of the latest versions; returns the facts and the bucket count.
 
-        One shuffle by bucket both groups each id and lays the rows out, so each
-        bucket is one file. Exact repeats are removed first, so copies of one
-        order never pile up in one bucket's task.
+        One shuffle both groups each id and lays the rows out. Every bucket has a task
+        and a file of its own, so what a task reads does not grow with the table.
         """
         buckets = self.buckets or max(self.spark.sparkContext.defaultParallelism, -(-orders // BUCKET_ORDERS))
-        by_bucket = candidates.distinct().withColumn("bucket", self._bucket(buckets)).repartition(buckets, "bucket")
+        by_bucket = candidates.withColumn("bucket", self._bucket(buckets)).repartitionById(buckets, F.col("bucket"))
         history = self._write(versions.latest(by_bucket, keys=("bucket", "id")),
                               self._dir("history", version), "bucket")
         # The fact has no bucket folders: it is read whole, and joined by order id.

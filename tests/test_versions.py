@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -216,3 +217,12 @@ def test_a_batch_writes_only_what_it_changes(spark, sf0001, scratch_dir):
     assert result()[0] == ["cancelado"]
     assert sorted(os.listdir(f"{root}/history")) == ["v=4", "v=6"]
     assert os.listdir(f"{root}/changes/base=0") == []
+
+
+def test_every_bucket_is_written_by_a_task_of_its_own(spark, scratch_dir):
+    state = OrderState(spark, scratch_dir, buckets=16)
+    state.initialise(spark.createDataFrame(
+        [(i, "u1", 2, 3, "10.50", "listo", True, "2025-01-01 12:00:00") for i in range(400)],
+        schemas.OPERATIONAL["food_orders"]))
+    files = list(Path(scratch_dir).glob("history/v=0/bucket=*/part-*.parquet"))
+    assert len(files) == 16 and len({f.name.split("-")[1] for f in files}) == 16
