@@ -27,9 +27,10 @@ def order_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
     The row of the order table is known from the start (NULL), a change from
     its ``changed_at``, each until the next one; the last has no end (NULL). Of
-    changes recorded at the same time only the greatest is ever known.
+    changes recorded at the same time only the greatest is ever known. All
+    versions of an order are brought together once, for the grouping and the window.
     """
-    each = versions.typed(versions.as_candidates(orders, changes)).groupBy("id", "changed_at").agg(
+    each = versions.typed(versions.as_candidates(orders, changes).repartition("id")).groupBy("id", "changed_at").agg(
         F.max(F.struct(*versions.VALUE_COLUMNS)).alias("v"))
     following = F.lead("changed_at").over(W.partitionBy("id").orderBy(F.col("changed_at").asc_nulls_first()))
     return each.select("id", "v.*", F.col("changed_at").alias("known_from"), following.alias("known_to"))

@@ -52,7 +52,9 @@ def issue(statements: DataFrame, folder: str) -> DataFrame:
         last = spark.read.parquet(folder).agg(F.max(F.struct("anio", "mes")).alias("m")).first()["m"]
         if last is not None:
             statements = statements.where(F.struct("anio", "mes") > F.struct(F.lit(last[0]), F.lit(last[1])))
-    (statements.withColumn("owner", F.col("owner_id")).repartition("owner")
+    # The rows are few but the folders many: a fixed number of tasks keeps all cores writing them.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    (statements.withColumn("owner", F.col("owner_id")).repartition(tasks, "owner")
      .write.mode("append").partitionBy("owner").parquet(folder))
     return spark.read.schema(statements.schema).parquet(folder).select(*statements.columns)
 

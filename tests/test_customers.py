@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -68,6 +69,14 @@ def test_recommendations_are_scored_where_the_visits_lie(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_owner_folders_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.createDataFrame([(f"o{i}", 2025, 1, i, 0) for i in range(60)],
+                                 "owner_id string, anio int, mes int, ventas int, ajustes int")
+    statements.issue(rows, f"{scratch_dir}/statements")
+    files = list(Path(scratch_dir).glob("statements/owner=*/part-*.parquet"))
+    assert len(files) == 60 and len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_issued_statements_stay(spark, scratch_dir):
     folder = f"{scratch_dir}/statements"
     columns = "owner_id string, anio int, mes int, ventas int, ajustes int"
