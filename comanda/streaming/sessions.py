@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comanda.functions.parsing import parse_money, parse_time
+from comanda.operators.repeats import without_repeats
 from comanda.operators.service import micros
 from comanda.sources.files import is_folder
 
@@ -54,7 +55,7 @@ def order_sessions(orders: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
     """
     gap = gap_minutes * 60_000_000
     # Orders of the same time always share a session.
-    instants = (orders.distinct().groupBy("user_id", F.col("time").alias("inicio"))
+    instants = (without_repeats(orders, "user_id", "time").groupBy("user_id", F.col("time").alias("inicio"))
                 .agg(F.count("*").alias("n"), F.sum(F.col("amount").cast(SUM_TYPE)).cast(SUM_TYPE).alias("total"))
                 .withColumn("fin", F.col("inicio")).withColumn("day", F.col("inicio").cast("date")))
     return _joined(_joined(instants, ["user_id", "day"], gap), ["user_id"], gap).select(
@@ -77,7 +78,7 @@ def collect_orders(stream: DataFrame, root: str) -> DataFrame:
     A restart with the same ``root`` goes on where the last run stopped.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        timed_orders(batch).distinct().write.mode("overwrite").parquet(f"{root}/orders/batch={batch_id:012d}")
+        without_repeats(timed_orders(batch)).write.mode("overwrite").parquet(f"{root}/orders/batch={batch_id:012d}")
 
     (stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/progress")
      .trigger(availableNow=True).start().awaitTermination())
