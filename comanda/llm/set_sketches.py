@@ -9,6 +9,11 @@ once in ten billion times. How often one set's registers are greater, less or
 equal gives the likelihood of every similarity, and only pairs for which the
 limit is not far less likely than the best guess are compared in full.
 
+Many edited copies of one text share bands though they are not similar enough to
+each other. So texts also carry one parity bit per part of their set: the bits in
+which two texts differ never outnumber the shingles in which they do, which drops
+such pairs where they meet.
+
 Equal sets are one entry. In a band that many texts share, a few entries meet
 all others first. Later rounds compare further ones, but only where texts are
 still in different groups, so a large group of copies never forms all pairs.
@@ -49,6 +54,9 @@ UNLIKELY = 20.0
 _BRIEF_WORDS = (REGISTERS + 63) // 64
 _BRIEF_DIFFERENCE = 45
 
+# 64-bit words of the parity bits; a power of two.
+_PARITY_WORDS = 16
+
 _ODD = np.random.default_rng(1).integers(0, 2 ** 63, size=(2, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -94,6 +102,16 @@ def registers_of(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of 64-bit words a set; each hash flips the bit that its highest bits name."""
+    width = _PARITY_WORDS * 64
+    shift = np.uint64(64 - width.bit_length() + 1)
+    flips = np.zeros((len(sets), width), np.uint8)
+    for row, hashes in zip(flips, sets):
+        row[:] = np.bincount((hashes >> shift).astype(np.int64), minlength=width) & 1
+    return np.packbits(flips, axis=1).view(np.int64)
+
+
 def band_keys(registers: np.ndarray) -> np.ndarray:
     """One key per band for each row of registers."""
     bands = registers.reshape(len(registers), BANDS, BAND_REGISTERS).astype(np.uint64)
@@ -130,8 +148,11 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, other_sizes:
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """Size, fingerprint, registers, their lowest bits and band keys of every text's set."""
-    @F.pandas_udf("n long, print binary, registers binary, brief array<long>, keys array<long>")
+    """Size, fingerprint, registers, their lowest bits, parity bits and band keys of every text's set.
+
+    ``row`` tells rows apart that share a doc_id.
+    """
+    @F.pandas_udf("n long, print binary, registers binary, brief array<long>, parity array<long>, keys array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_hashes(t) for t in texts]
         registers = registers_of(sets)
@@ -140,10 +161,11 @@ def _sketched(documents: DataFrame) -> DataFrame:
         return pd.DataFrame({
             "n": [len(s) for s in sets], "print": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
             "registers": [r.tobytes() for r in registers],
-            "brief": list(np.packbits(low, axis=1).view(np.int64)),
+            "brief": list(np.packbits(low, axis=1).view(np.int64)), "parity": list(parity_bits(sets)),
             "keys": list(band_keys(registers).view(np.int64))})
 
-    return stored(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "set-sketches")
+    return stored(documents.select("doc_id", sketch("text").alias("s")).select(
+        "doc_id", "s.*", F.monotonically_increasing_id().alias("row")), "set-sketches")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
@@ -153,6 +175,14 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> D
         rows = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
         return pd.Series(may_be_similar(*rows, n_a.to_numpy(), n_b.to_numpy()))
 
+    def ends(of: DataFrame) -> DataFrame:
+        return checked_broadcast(of.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+
+    # Only texts that are in a pair are moved.
+    pairs = stored(pairs, "met-pairs")
+    if pairs.isEmpty():
+        return pairs
+    sketches = sketches.join(ends(pairs), "doc_id", "left_semi")
     for end in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("doc_id").alias(end), F.col("n").alias(f"n_{end}"),
                                            F.col("registers").alias(f"r_{end}")), end)
@@ -162,8 +192,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> D
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_hashes(t).view(np.int64) for t in texts], dtype=object)
 
-    named = checked_broadcast(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = stored(documents.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(documents.join(ends(near), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .select("doc_id", shingles("text").alias("set")), "full-sets")
     for end in ("a", "b"):
         near = near.join(sets.select(F.col("doc_id").alias(end), F.col("set").alias(f"set_{end}")), end)
@@ -178,17 +207,25 @@ def _shared_bands(entries: DataFrame) -> DataFrame:
     ``place`` runs from 0 to the number of entries, so about w entries of every
     band lie within w of its start, however many it has.
     """
-    offered = entries.select(F.explode("keys").alias("key"), F.col("doc_id").alias("entry"), "n", "brief")
+    offered = entries.select(F.explode("keys").alias("key"), F.col("doc_id").alias("entry"))
     sizes = offered.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     # An entry draws the same number in all bands, so few entries come first anywhere.
     draw = F.shiftrightunsigned(F.xxhash64("entry"), 12) / F.lit(2.0 ** 52)
-    return stored(offered.join(sizes, "key").withColumn("place", draw * F.col("size")), "shared-bands")
+    # Most keys are of one entry only, so the sketches join those that are left.
+    shared = stored(offered.join(sizes, "key").withColumn("place", draw * F.col("size")), "shared-keys")
+    return stored(shared.join(entries.select(F.col("doc_id").alias("entry"), "n", "brief", "parity"), "entry"),
+                  "shared-bands")
 
 
 def _worth_comparing() -> Column:
-    apart = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("hub_brief")[i])) for i in range(_BRIEF_WORDS))
+    def apart(name: str, words: int) -> Column:
+        return sum(F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"hub_{name}")[i])) for i in range(words))
+
     alike = 100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n")
-    return alike & (apart <= _BRIEF_DIFFERENCE)
+    # similar: 100 * common >= p * union, with difference = union - common
+    close = (100 + SIMILAR_PERCENT) * apart("parity", _PARITY_WORDS) <= (
+        100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n"))
+    return alike & (apart("brief", _BRIEF_WORDS) <= _BRIEF_DIFFERENCE) & close
 
 
 def sketched_duplicates(documents: DataFrame) -> DataFrame:
@@ -203,12 +240,12 @@ def sketched_duplicates(documents: DataFrame) -> DataFrame:
     documents = wide_rows(documents.select("doc_id", "text"))
     sketches = _sketched(documents)
     filled = sketches.where("n > 0 and doc_id is not null")
-    equal = stored(filled.groupBy("print").agg(F.min("doc_id").alias("entry")), "equal-sets")
-    copies = checked_broadcast(filled.select("doc_id", "print").join(equal, "print")
-                               .where("doc_id != entry").select("doc_id").distinct())
-    single = filled.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    equal = stored(filled.groupBy("print").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(
+        "print", F.col("first.doc_id").alias("entry"), F.col("first.row").alias("entry_row")), "equal-sets")
+    copies = checked_broadcast(filled.select("row", "print").join(equal, "print")
+                               .where("row != entry_row").select("row"))
+    single = filled.join(copies, "row", "left_anti")
     bands = _shared_bands(single)
-    alone = sketches.select("doc_id", "n", "registers").dropDuplicates(["doc_id"])
 
     groups = documents.sparkSession.createDataFrame([], bands.select(
         F.col("entry").alias("node"), F.col("entry").alias("component")).schema)
@@ -224,18 +261,18 @@ def sketched_duplicates(documents: DataFrame) -> DataFrame:
         if state.isEmpty():
             break
         hubs = state.where(F.col("place").between(start, end) & (F.col("place") < end)).select("key", *(
-            F.col(c).alias(f"hub_{c}") for c in ("entry", "n", "brief", "place", "component")))
+            F.col(c).alias(f"hub_{c}") for c in ("entry", "n", "brief", "parity", "place", "component")))
         met = state.join(hubs, "key").where(
             (F.struct("place", "entry") > F.struct("hub_place", "hub_entry"))
             & (F.col("component") != F.col("hub_component")) & _worth_comparing())
         found = _confirmed(met.select(F.least("entry", "hub_entry").alias("a"),
-                                      F.greatest("entry", "hub_entry").alias("b")).distinct(), alone, documents)
+                                      F.greatest("entry", "hub_entry").alias("b")).distinct(), single, documents)
         if not found.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = stored(connected_components(known.unionByName(found)), "components")
-        start, end = end, end * 4
+        start, end = end, end * 16
 
-    names = equal.join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
+    names = equal.drop("entry_row").join(groups.withColumnRenamed("node", "entry"), "entry", "left").select(
         "print", F.coalesce("component", "entry").alias("component_id"))
     return sketches.select("doc_id", F.col("n").alias("n_shingles"), "print").join(names, "print", "left").select(
         "doc_id", "n_shingles",

@@ -62,3 +62,37 @@ def test_registers_merge_and_agree_as_often_as_sets_overlap():
     sizes = np.array([2_000.0])
     assert not set_sketches.may_be_similar(x[None], y[None], sizes, sizes)[0]
     assert set_sketches.may_be_similar(x[None], x[None], sizes, sizes)[0]
+
+
+def test_parity_bits_drop_pairs_below_the_limit_and_never_similar_ones():
+    rng = np.random.default_rng(5)
+    for size in (20, 150, 600):
+        for kept in (0.95, 0.92, 0.6):  # of the shingles: similarities of about 0.9, 0.85 and 0.43
+            hashes = np.unique(rng.integers(0, 2 ** 64, 2 * size, dtype=np.uint64))
+            rng.shuffle(hashes)
+            shared = round(kept * size)
+            a, b = hashes[:size], np.r_[hashes[:shared], hashes[size:2 * size - shared]]
+            x, y = set_sketches.parity_bits([a, b])
+            apart = int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+            assert apart <= 2 * (size - shared)
+            if kept == 0.6:
+                assert 185 * apart > 15 * 2 * size
+
+
+def test_edited_copies_that_are_not_similar_do_not_meet(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):  # each pair shares about 70% of its shingles: bands agree, the limit is missed
+        copy = base[:]
+        for at in rng.sample(range(0, 150, 3), 5):
+            copy[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    sketches = set_sketches._sketched(spark.createDataFrame(rows, "doc_id long, text string"))
+    hubs = sketches.selectExpr("doc_id as hub", "n as hub_n", "brief as hub_brief", "parity as hub_parity")
+    pairs = sketches.join(hubs, sketches.doc_id < hubs.hub).where(set_sketches._worth_comparing())
+    sets = {i: _set(t) for i, t in rows}
+    similar = {(a, b) for a in sets for b in sets
+               if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    met = {(r.doc_id, r.hub) for r in pairs.select("doc_id", "hub").collect()}
+    assert similar <= met and len(met) < 60 * 59 // 2 // 10
