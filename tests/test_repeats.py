@@ -23,7 +23,8 @@ def test_equal_rows_count_once(spark):
     integrity._duplicate_ids,
     lambda orders: integrity.prepare({"food_orders": orders}, dedupe_first=True)["food_orders"],
     lambda orders: sessions.order_sessions(sessions.timed_orders(orders)),
-], ids=["facts", "duplicate ids", "distinct tables", "sessions"])
+    lambda orders: star.time_dimension(orders, "timestamp"),
+], ids=["facts", "duplicate ids", "distinct tables", "sessions", "instants"])
 def test_no_rows_are_held_in_memory_before_the_shuffle(spark, job):
     order = (1, "u1", 2, 3, "10.50", "listo", True, "2025-01-01 12:00:00")
     plan = job(spark.createDataFrame([order], schemas.OPERATIONAL["food_orders"]))._jdf.queryExecution().executedPlan().toString()
