@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.store import stored
+from comanda.llm.store import in_few_parts, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == mark or not state[0]:
             break
         mark = state
-        links = stored(_small_star(_large_star(links)).where("a != b").distinct(), "links")
+        # Neither step adds links.
+        links = stored(in_few_parts(_small_star(_large_star(links)).where("a != b").distinct(), state[0]), "links")
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

@@ -19,16 +19,18 @@ only compare entries that are not connected yet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from comanda.llm.components import connected_components
-from comanda.llm.store import stored, wide_rows
+from comanda.llm.store import in_few_parts, stored, wide_rows
 from comanda.operators.joins import checked_broadcast
 
 SHINGLE_WORDS = 5
@@ -44,11 +46,20 @@ _COUNTED_SHARE = 64
 _CROWDED_FROM = 16
 _PART_ENTRIES = 50_000
 
+# Texts that one task turns into sets for the exact comparison.
+_PART_TEXTS = 1_000
+
+# Rows of open blocks times hubs that one round may always compare, however many hubs that is.
+_ROUND_PAIRS = 1 << 26
+
 _SMALLEST_BAND = 6
 
 # 64-bit words of the brief sketch that blocks carry; no sketch is narrower.
 _BRIEF_WORDS = (16 << _SMALLEST_BAND) // 64
 
+# Words of the brief sketch folded once more, which drops most pairs of short texts at once.
+_FOLDED_WORDS = 4
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -172,16 +183,18 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> Dat
     near = pairs.join(left, "a").join(right, "b")
     near = stored(near.where((100 + p) * difference("s_a", "s_b") <= (100 - p) * (F.col("n_a") + F.col("n_b")))
                   .select("a", "b", "n_a", "n_b"), "near-pairs")
-    if near.isEmpty():
+    count = near.count()
+    if not count:
         return near.select("a", "b")
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t).view(np.int64) for t in texts], dtype=object)
 
-    named = checked_broadcast(near.select(F.col("a").alias("doc_id")).unionByName(
-        near.select(F.col("b").alias("doc_id"))).distinct())
-    sets = stored(documents.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = checked_broadcast(in_few_parts(near.select(F.col("a").alias("doc_id")).unionByName(
+        near.select(F.col("b").alias("doc_id"))).distinct(), 2 * count))
+    sets = stored(in_few_parts(documents.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+                               2 * count, _PART_TEXTS)
                   .select("doc_id", shingles("text").alias("set")), "candidate-sets")
     both = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"))
@@ -251,7 +264,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     sketches = described.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"])
     briefs = described.select(F.col("doc_id").alias("entry"), "brief").dropDuplicates(["entry"])
-    apart = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("hub_brief")[i])) for i in range(_BRIEF_WORDS))
+    folds = [reduce(Column.bitwiseXOR, (F.col("brief")[i] for i in range(k, _BRIEF_WORDS, _FOLDED_WORDS)))
+             .alias(f"fold_{k}") for k in range(_FOLDED_WORDS)]
+
+    def near(words: list[tuple[Column, Column]]) -> Column:
+        """Whether these words of two sketches leave the pair a chance to be similar."""
+        apart = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in words)
+        return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n"))
+
+    folded = near([(F.col(f"fold_{k}"), F.col(f"hub_fold_{k}")) for k in range(_FOLDED_WORDS)])
+    brief = near([(F.get("brief", F.lit(i)), F.get("hub_brief", F.lit(i))) for i in range(_BRIEF_WORDS)])
     alike = 100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n")
     may_link = alike & ~(F.col("idle") & F.col("hub_idle"))
 
@@ -270,16 +292,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.max("place").alias("last"), F.min("idle").alias("idle")).where(
             f"low != high and last > {start} and not idle").select("key")
-        state = stored(state.join(open_, "key", "left_semi").join(briefs, "entry"), "open-blocks")
-        if state.isEmpty():
+        state = stored(state.join(open_, "key", "left_semi").join(briefs, "entry").select("*", *folds), "open-blocks")
+        rows = state.count()
+        if not rows:
             break
+        width = max(width, _ROUND_PAIRS // rows)
         blocks = state.select("key", "entry", "n", "idle", "place")
         hubs = state.where(f"place >= {start} and place < {start + width}").select(
             "key", F.col("entry").alias("hub"), F.col("place").alias("hub_place"),
-            *(F.col(c).alias(f"hub_{c}") for c in ("n", "idle", "brief", "component")))
-        near = (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col("n") + F.col("hub_n"))
-        pairs = distinct_pairs(state.join(hubs, "key").where(near & may_link).where(
-            "place > hub_place and component != hub_component"))
+            *(F.col(c).alias(f"hub_{c}") for c in state.columns if c not in ("key", "entry", "place")))
+        pairs = distinct_pairs(state.join(hubs, "key").where(
+            "place > hub_place and component != hub_component").where(folded & may_link & brief))
         found = _similar(pairs, sketches, documents)
         if not found.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
