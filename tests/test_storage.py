@@ -108,6 +108,26 @@ def test_validated_build(spark, sf001):
     assert q.where(F.size("failed_rules") == 0).count() == 0
 
 
+def test_validated_build_stores_each_sound_order_once(spark, scratch_dir):
+    # Made-up orders: 1 comes twice, 2 with two amounts, 3 lacks its user, 4 has no readable date.
+    orders = [(1, "ana", "5.00", "2025-01-01"), (1, "ana", "5.00", "2025-01-01"), (2, "ana", "5.00", "2025-01-01"),
+              (2, "ana", "6.00", "2025-01-01"), (3, None, "5.00", "2025-01-01"), (4, "ana", "5.00", "soon"),
+              (5, "", "5.00", "2025-01-02 10:00:00"), (None, "ana", "5.00", "2025-01-01")]
+    rows = {"restaurants": [(1, "Uno", "A", "owner", True, 10)], "menus": [(1, 1, "Menu")],
+            "products": [(1, 1, "Sopa", "5.00")], "reservations": [],
+            "food_orders": [(i, user, 1, 1, price, "listo", True, date) for i, user, price, date in orders]}
+    tables = {n: spark.createDataFrame(rows[n], schemas.OPERATIONAL[n]) for n in schemas.LOAD_ORDER}
+    fact = warehouse.build_validated_warehouse(spark, tables, "sound_db", f"{scratch_dir}/checked",
+                                               f"{scratch_dir}/out", f"{scratch_dir}/db")
+    assert sorted((r.pedido_id, r.user_id, str(r.fecha)) for r in fact.collect()) == \
+        [(1, "ana", "2025-01-01"), (5, "", "2025-01-02")]
+
+
+def test_orders_with_unique_ids_need_no_shuffle(spark, sf0001):
+    fact = warehouse.star_from_staged(read_operational(spark, sf0001), "date", unique_ids=True)["fact_pedidos"]
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nightly_refresh(spark, sf001):
     assert_same_rows(jobs.nightly_refresh(spark, sf001),
                      duck_rows(warehouse.WAREHOUSE_FACT_DATE_SQL, sf001))
