@@ -15,8 +15,10 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda import schemas
+from comanda.operators.joins import materialise
 
 VIEW_NAMES = ["cubo_ventas_tiempo", "cubo_ventas_producto", "cubo_ventas_restaurante",
               "cubo_frecuencia_usuario", "cubo_ventas_diarias"]
@@ -86,29 +88,36 @@ def _money(col: str) -> str:
     return f"SUM(CAST({col} AS DECIMAL(38,2)))"
 
 
-def view_sql(db: str) -> dict[str, str]:
+# Columns of the fact by which all cubes but the users' sum it up.
+_TOTAL_KEYS = ["fecha", "producto_id", "restaurante_id"]
+
+
+def view_sql(db: str, totals: str | None = None) -> dict[str, str]:
     """The five report cubes over the stored star tables.
 
     Dimension cubes aggregate the fact per key before joining the dimension;
     the monthly cube reads the fact's own fecha (the time dimension holds every
-    fact time, so joining it would change nothing).
+    fact time, so joining it would change nothing). With ``totals``, a relation as
+    :func:`date_reports` stores it, all cubes but the users' read that instead of the fact.
     """
     f, p, r = f"{db}.fact_pedidos", f"{db}.dim_producto", f"{db}.dim_restaurante"
+    sales, orders = ("SUM(ventas)", "SUM(pedidos)") if totals else (_money("total"), "COUNT(pedido_id)")
+    by_date, by_product, by_restaurant = (f"{totals} WHERE {k} IS NOT NULL" if totals else f for k in _TOTAL_KEYS)
     return {
         "cubo_ventas_tiempo": f"""
             SELECT year(fecha) AS anio, month(fecha) AS mes,
-                   CAST({_money('total')} AS DOUBLE) AS total_ventas,
-                   COUNT(pedido_id) AS num_pedidos
-            FROM {f} GROUP BY year(fecha), month(fecha) ORDER BY anio, mes""",
+                   CAST({sales} AS DOUBLE) AS total_ventas,
+                   {orders} AS num_pedidos
+            FROM {by_date} GROUP BY year(fecha), month(fecha) ORDER BY anio, mes""",
         "cubo_ventas_producto": f"""
-            WITH k AS (SELECT producto_id, {_money('total')} AS v, COUNT(pedido_id) AS c
-                       FROM {f} GROUP BY producto_id)
+            WITH k AS (SELECT producto_id, {sales} AS v, {orders} AS c
+                       FROM {by_product} GROUP BY producto_id)
             SELECT d.nombre, CAST(SUM(k.v) AS DOUBLE) AS total_ventas, SUM(k.c) AS num_pedidos
             FROM k JOIN {p} d ON k.producto_id = d.producto_id
             GROUP BY d.nombre ORDER BY total_ventas DESC, nombre""",
         "cubo_ventas_restaurante": f"""
-            WITH k AS (SELECT restaurante_id, {_money('total')} AS v, COUNT(pedido_id) AS c
-                       FROM {f} GROUP BY restaurante_id)
+            WITH k AS (SELECT restaurante_id, {sales} AS v, {orders} AS c
+                       FROM {by_restaurant} GROUP BY restaurante_id)
             SELECT d.nombre, CAST(SUM(k.v) AS DOUBLE) AS total_ventas, SUM(k.c) AS num_pedidos
             FROM k JOIN {r} d ON k.restaurante_id = d.restaurante_id
             GROUP BY d.nombre ORDER BY total_ventas DESC, nombre""",
@@ -117,9 +126,9 @@ def view_sql(db: str) -> dict[str, str]:
                    CAST({_money('total')} AS DOUBLE) AS total_gastado
             FROM {f} GROUP BY user_id ORDER BY pedidos_realizados DESC, user_id""",
         "cubo_ventas_diarias": f"""
-            SELECT fecha, CAST({_money('total')} AS DOUBLE) AS total_ventas,
-                   COUNT(pedido_id) AS num_pedidos
-            FROM {f} GROUP BY fecha ORDER BY fecha""",
+            SELECT fecha, CAST({sales} AS DOUBLE) AS total_ventas,
+                   {orders} AS num_pedidos
+            FROM {by_date} GROUP BY fecha ORDER BY fecha""",
     }
 
 
@@ -133,6 +142,21 @@ def read_table(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"{db}.{name}")
 
 
+def date_reports(spark: SparkSession, db: str) -> dict[str, DataFrame]:
+    """The rows of the five report views of a date-grain warehouse, by view name.
+
+    One pass over the fact sums it up per day, per product and per restaurant, and
+    four reports start from those totals. Users are many more, so their report
+    reads its view.
+    """
+    fact = read_table(spark, db, "fact_pedidos")
+    totals = materialise(fact.groupingSets([[k] for k in _TOTAL_KEYS], *_TOTAL_KEYS).agg(
+        F.expr(_money("total")).alias("ventas"), F.count("pedido_id").alias("pedidos")))
+    users = "cubo_frecuencia_usuario"
+    shared = {view: spark.sql(sql, totals=totals) for view, sql in view_sql(db, "{totals}").items() if view != users}
+    return shared | {users: read_table(spark, db, users)}
+
+
 def export_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as a CSV folder with header, in report order.
 

@@ -75,6 +75,33 @@ def test_rerun_replaces(spark, sf0001, scratch_dir):
     assert exported.count() == spark.table(f"{db}.cubo_ventas_tiempo").count()
 
 
+def test_exports_hold_the_views_rows_and_share_a_pass(spark, scratch_dir):
+    # Made-up orders: product 3 and restaurant 9 are unknown, products 1 and 2 share a name, 5 is a refund.
+    orders = [(1, "ana", 1, 1, "5.00", "2024-12-31"), (2, "ana", 1, 2, "0.10", "2025-01-01 10:00:00"),
+              (3, "leo", 9, 1, "7.35", "2025-01-01"), (4, "eva", 2, 3, "1.00", "2025-01-31"),
+              (5, "eva", 2, 2, "-5.00", "2025-01-31"), (5, "eva", 2, 2, "-5.00", "2025-01-31"),
+              (6, None, 2, 2, "9.00", "2025-02-01")]
+
+    def build(orders):
+        staged = {
+            "restaurants": spark.createDataFrame([(1, "Uno", "A"), (2, "Dos", "B")], "id long, name string, address string"),
+            "products": spark.createDataFrame([(1, "Sopa", "1", 1), (2, "Sopa", "2", 1), (2, "Sopa", "3", 1)],
+                                              "id long, name string, price string, menu_id long"),
+            "food_orders": spark.createDataFrame(orders, "id long, user_id string, restaurant_id long, product_id long, "
+                                                         "total_price string, order_date string")}
+        warehouse.build_warehouse(spark, staged, "shared_db", f"{scratch_dir}/out", "date", f"{scratch_dir}/db")
+        return {view: (spark.table(f"shared_db.{view}"), spark.read.option("header", True).csv(f"{scratch_dir}/out/{view}"))
+                for view in catalog.VIEW_NAMES}
+
+    for rows in (orders, orders[-1:]):
+        for view, (stored, exported) in build(rows).items():
+            assert exported.collect() == stored.select([F.col(c).cast("string") for c in stored.columns]).collect(), view
+        assert stored.count() == (3 if rows is orders else 0)
+    plans = {view: df._jdf.queryExecution().executedPlan().toString()
+             for view, df in catalog.date_reports(spark, "shared_db").items()}
+    assert [view for view, plan in plans.items() if "fact_pedidos" in plan] == ["cubo_frecuencia_usuario"]
+
+
 def test_date_build_skips_missing_cast_column(spark, sf0001, scratch_dir):
     staged = {n: as_text(spark.read.parquet(f"{sf0001}/{n}.parquet")) for n in schemas.LOAD_ORDER}
     staged["restaurants"] = staged["restaurants"].drop("table_quantity")
