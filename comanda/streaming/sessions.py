streaming_order_sessions: remove repeats and find a day's sessions in one shuffle

Symptom: sessions shuffled every order four times: to remove repeats from each batch, to remove them again from all stored orders, to group a user's day, and to join days.
Evidence: over 0.08 GB of orders (5 million) the four shuffles wrote 218, 222, 157 and 123 MB.
Fix: batches are stored as they come, since repeats across batches have to be removed later anyway. That removal now deals orders by user and day, which also serves the sessions within the day. Sessions are read off the sorted orders instead of grouping them again, so a task holds less. A user with many orders is still spread over days.
Effect: at 1 GB of input CPU 1033 -> 874 s, shuffle 7.23 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.02 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 1141 -> 738 MB; at 6 GB of input CPU 5454 -> 4681 s, shuffle 44.35 -> 20.71 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 12.19 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 1107 -> 968 s, shuffle 7.16 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.99 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 1141 -> 738 MB.

@@ -4,16 +4,18 @@ An order holds a single dish, so a meal is often several orders. A stream
 appends the orders of every micro-batch, typed and in a folder of their own that
 a repeated batch replaces; sessions are derived from the stored orders by the
 same function as in a batch run. So an order counts however late it arrives,
-and may join two sessions.
+and may join two sessions. Repeated orders are stored as they come: a repeat may
+arrive in another batch, so they are removed where sessions are derived.
 
 Sessions are first found within each user's day and then joined across days
-that touch: a user with a large share of all orders is spread over many tasks,
-and no more than a few dozen sessions per day are ever put in order together.
+that touch: a user with a large share of all orders is spread over many tasks.
+One shuffle by user and day serves both the removal of repeats and the sessions
+within the day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,14 +39,26 @@ def timed_orders(food_orders: DataFrame) -> DataFrame:
 
 
 def _joined(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Spans (inicio, fin, n, total) of each key, joined where the next begins within ``gap``."""
+    """Spans (inicio, fin, n, total) of each key, joined where the next begins within ``gap``.
+
+    Only the first span of each session is kept. Its count and sum are those of all
+    spans before the next session less those before its own, so sessions need no
+    grouping after the sort, which would hold nearly every order in memory again.
+    """
     order = W.partitionBy(*keys).orderBy("inicio", "fin")
-    so_far = F.max("fin").over(order.rowsBetween(W.unboundedPreceding, -1))
-    starts = (so_far.isNull() | (micros(F.col("inicio")) - micros(so_far) > gap)).cast("int")
-    numbered = rows.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
-    return numbered.groupBy(*keys, "session").agg(
-        F.min("inicio").alias("inicio"), F.max("fin").alias("fin"), F.sum("n").alias("n"),
-        F.sum("total").cast(SUM_TYPE).alias("total")).drop("session")
+    before = order.rowsBetween(W.unboundedPreceding, -1)
+    whole = order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    sums = {"fin": F.max("fin"), "n": F.sum("n"), "total": F.sum(F.col("total").cast(SUM_TYPE))}
+    firsts = rows.select(*keys, "inicio", *[v.over(before).alias(f"{c}_before") for c, v in sums.items()],
+                         *[v.over(whole).alias(f"{c}_whole") for c, v in sums.items()]).where(
+        F.col("fin_before").isNull() | (micros(F.col("inicio")) - micros(F.col("fin_before")) > gap))
+
+    def until_next(c: str) -> Column:
+        return F.coalesce(F.lead(f"{c}_before").over(W.partitionBy(*keys).orderBy("inicio")), f"{c}_whole")
+
+    return firsts.select(*keys, "inicio", until_next("fin").alias("fin"), *[
+        (until_next(c) - F.coalesce(f"{c}_before", F.lit(0))).cast(kind).alias(c)
+        for c, kind in (("n", "bigint"), ("total", SUM_TYPE))])
 
 
 def order_sessions(orders: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -54,11 +68,10 @@ def order_sessions(orders: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
     the same session.
     """
     gap = gap_minutes * 60_000_000
-    # Orders of the same time always share a session.
-    instants = (without_repeats(orders, "user_id", "time").groupBy("user_id", F.col("time").alias("inicio"))
-                .agg(F.count("*").alias("n"), F.sum(F.col("amount").cast(SUM_TYPE)).cast(SUM_TYPE).alias("total"))
-                .withColumn("fin", F.col("inicio")).withColumn("day", F.col("inicio").cast("date")))
-    return _joined(_joined(instants, ["user_id", "day"], gap), ["user_id"], gap).select(
+    once = without_repeats(orders.withColumn("day", F.col("time").cast("date")), "user_id", "day")
+    spans = once.select("user_id", "day", F.col("time").alias("inicio"), F.col("time").alias("fin"),
+                        F.lit(1).alias("n"), F.col("amount").alias("total"))
+    return _joined(_joined(spans, ["user_id", "day"], gap), ["user_id"], gap).select(
         "user_id", "inicio", "fin", F.col("n").alias("num_pedidos"), F.col("total").cast("double").alias("total_gastado"))
 
 
@@ -73,12 +86,12 @@ def order_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1_
 
 
 def collect_orders(stream: DataFrame, root: str) -> DataFrame:
-    """Store every order that the stream holds now under ``root``, then return all stored ones.
+    """Store every order that the stream holds now under ``root``, then return all stored ones, repeats included.
 
     A restart with the same ``root`` goes on where the last run stopped.
     """
     def keep(batch: DataFrame, batch_id: int) -> None:
-        without_repeats(timed_orders(batch)).write.mode("overwrite").parquet(f"{root}/orders/batch={batch_id:012d}")
+        timed_orders(batch).write.mode("overwrite").parquet(f"{root}/orders/batch={batch_id:012d}")
 
     (stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/progress")
      .trigger(availableNow=True).start().awaitTermination())

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from comanda import schemas
 from comanda.operators import forecast, star
 from comanda.plans import jobs
 from comanda.streaming import sessions
@@ -39,6 +40,29 @@ def test_late_files_join_sessions_and_restarts_repeat_nothing(spark, scratch_dir
     assert found() == [("30 23:00", "31 00:10", 4, 40.0), ("31 09:00", "31 09:00", 1, 10.0)]
 
 
+def test_sessions_of_odd_orders_take_two_shuffles(spark):
+    # Made-up orders. ana: two at one moment, one repeated, a refund after exactly 30 minutes, one a second too late.
+    # eva orders every 20 minutes for two days. The rest lack a user, a time of day, an amount or a restaurant.
+    start = dt.datetime(2025, 1, 1)
+    rows = [(1, "ana", 7, "5.00", "2025-01-01 12:00:00"), (2, "ana", 8, "0.10", "2025-01-01 12:00:00"),
+            (2, "ana", 8, "0.10", "2025-01-01 12:00:00"), (3, "ana", 7, "-5.00", "2025-01-01 12:30:00"),
+            (4, "ana", 7, "1.00", "2025-01-01 13:00:01"), (5, None, 7, "1.00", "2025-01-01 12:00:00"),
+            (6, "ana", 7, "1.00", "2025-01-01"), (7, "ana", 7, "much", "2025-01-01 12:10:00"),
+            (8, "ana", None, "1.00", "2025-01-01 12:50:00"), (9, "", 7, "2.00", "2025-01-01 12:00:00")]
+    rows += [(100 + i, "eva", 7, "0.10", str(start + dt.timedelta(minutes=20 * i))) for i in range(144)]
+    orders = spark.createDataFrame([(i, user, place, 1, price, "listo", True, date) for i, user, place, price, date in rows],
+                                   schemas.OPERATIONAL["food_orders"])
+    found = sessions.order_sessions(sessions.timed_orders(orders))
+    assert sorted((r.user_id, str(r.inicio), str(r.fin), r.num_pedidos, r.total_gastado) for r in found.collect()) == [
+        ("", "2025-01-01 12:00:00", "2025-01-01 12:00:00", 1, 2.0),
+        ("ana", "2025-01-01 12:00:00", "2025-01-01 12:30:00", 3, 0.1),
+        ("ana", "2025-01-01 13:00:01", "2025-01-01 13:00:01", 1, 1.0),
+        ("eva", "2025-01-01 00:00:00", "2025-01-02 23:40:00", 144, 14.4)]
+    assert sessions.order_sessions(sessions.timed_orders(orders.limit(0))).count() == 0
+    plan = sessions.order_sessions(sessions.timed_orders(orders))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_one_early_order_changes_no_forecast(spark, sf0001):
     fact = star.order_facts(spark.read.parquet(f"{sf0001}/food_orders.parquet"), "date")
     stray = fact.limit(1).withColumn("fecha", F.lit(dt.date(1025, 1, 1)))
